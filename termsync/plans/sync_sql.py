@@ -17,10 +17,13 @@ NAME_SQL = """array_to_string(list_transform(
 NULL_LEVEL_REASON_SQL = "'level_code is NULL: insert would violate NOT NULL on level_code'"
 
 
-def sync_ctes(cutoff: str = "201240", comments: str = "comments") -> str:
-    """Common CTEs of the sync job over the raw tables (empty strings as NULL)."""
+def sync_ctes(cutoff: str = "201240", comments: str = "comments", lead: str = "WITH") -> str:
+    """Common CTEs of the sync job over the raw tables (empty strings as NULL).
+
+    ``lead`` is the keyword before the first CTE ('WITH', or ',' to continue a list).
+    """
     return f"""
-WITH w AS (
+{lead} w AS (
   SELECT DISTINCT student_id, nullif(term_code, '') AS term_code, seq_no, effective_date, activity_ts
   FROM withdrawals
   WHERE student_id IS NOT NULL AND nullif(term_code, '') IS NOT NULL AND seq_no IS NOT NULL),
@@ -136,3 +139,120 @@ SELECT * FROM kept
 UNION ALL
 SELECT student_id, level_code, term_code, comment_text, 'SYNC_TESTER', TIMESTAMP '2026-01-02 03:04:05'
 FROM inserts"""
+
+CLEAN_CTES = """
+WITH rw AS (
+  SELECT student_id, nullif(term_code, '') AS term_code, seq_no, effective_date, activity_ts
+  FROM withdrawals),
+rc AS (
+  SELECT student_id, nullif(level_code, '') AS level_code, nullif(term_code, '') AS term_code,
+         nullif(comment_text, '') AS comment_text, nullif(user_id, '') AS user_id, activity_ts
+  FROM comments),
+ri AS (
+  SELECT student_id, nullif(external_id, '') AS external_id, nullif(last_name, '') AS last_name,
+         nullif(first_name, '') AS first_name, nullif(change_ind, '') AS change_ind
+  FROM identities),
+rl AS (
+  SELECT student_id, nullif(effective_term, '') AS effective_term, nullif(level_code, '') AS level_code
+  FROM levels),
+rp AS (
+  SELECT nullif(job, '') AS job, run_id, nullif(param_no, '') AS param_no,
+         nullif(param_value, '') AS param_value, activity_ts
+  FROM run_params),
+pd AS (
+  SELECT nullif(job, '') AS job, nullif(param_no, '') AS param_no, nullif(description, '') AS description
+  FROM param_defs),
+tm AS (
+  SELECT nullif(term_code, '') AS term_code, nullif(description, '') AS description, start_date, end_date
+  FROM terms)
+"""
+
+RUN_MODES_CTE = """
+modes AS (
+  SELECT r.run_id,
+         CASE WHEN coalesce(k.n, 0) = 1 THEN k.mode END AS mode,
+         CASE WHEN coalesce(k.n, 0) = 0 THEN 'missing' WHEN k.n > 1 THEN 'ambiguous'
+              WHEN k.mode IN ('A', 'U') THEN 'ok' ELSE 'invalid' END AS status
+  FROM (SELECT DISTINCT run_id FROM rp WHERE job = 'WDCSYNC') r
+  LEFT JOIN (
+    SELECT p.run_id, count(*) AS n, nullif(trim(any_value(p.param_value), ' '), '') AS mode
+    FROM rp p JOIN pd d ON d.job = p.job AND d.param_no = p.param_no
+    WHERE p.job = 'WDCSYNC' AND p.param_no = '01'
+    GROUP BY p.run_id) k ON k.run_id = r.run_id)
+"""
+
+RESOLVE_RUN_MODE_SQL = CLEAN_CTES + "," + RUN_MODES_CTE + "SELECT * FROM modes"
+
+_UPDATE_BODY = """
+SELECT * FROM kept
+UNION ALL
+SELECT student_id, level_code, term_code, comment_text, 'SYNC_TESTER', TIMESTAMP '2026-01-02 03:04:05'
+FROM inserts"""
+
+SECOND_RUN_CHANGES_SQL = (
+    "WITH comments_after_first AS (" + sync_ctes() + _UPDATE_BODY + ")"
+    + sync_ctes(comments="comments_after_first", lead=",") + "SELECT * FROM changes")
+
+COMMENT_VERSION_DIFF_SQL = (
+    "WITH v1 AS (" + sync_ctes() + _UPDATE_BODY + "), "
+    + """v0 AS (
+  SELECT student_id, nullif(level_code, '') AS level_code, nullif(term_code, '') AS term_code,
+         nullif(comment_text, '') AS comment_text, nullif(user_id, '') AS user_id, activity_ts
+  FROM comments),
+net AS (
+  SELECT student_id, level_code, term_code, comment_text, user_id, activity_ts, sum(d) AS n
+  FROM (SELECT *, -1 AS d FROM v0 UNION ALL SELECT *, 1 AS d FROM v1)
+  GROUP BY ALL HAVING sum(d) <> 0)
+SELECT CASE WHEN n > 0 THEN 'added' ELSE 'removed' END AS change,
+       student_id, level_code, term_code, comment_text, user_id, activity_ts, CAST(abs(n) AS BIGINT) AS copies
+FROM net""")
+
+MERGE_INSERTS_WITHOUT_DELETES_SQL = sync_ctes() + """,
+missing0 AS (SELECT * FROM desired EXCEPT SELECT * FROM observed),
+merge_cand AS (
+  SELECT DISTINCT m.student_id, l.level_code, m.term_code,
+         'Withdrawal Date ' || coalesce(m.date_text, '') AS comment_text
+  FROM missing0 m
+  JOIN best b ON b.student_id = m.student_id
+  JOIN l ON l.student_id = m.student_id
+        AND l.effective_term = (SELECT max(l2.effective_term) FROM l l2
+                                WHERE l2.student_id = m.student_id AND l2.effective_term <= m.term_code)
+  WHERE l.level_code IS NOT NULL)
+SELECT * FROM c
+UNION ALL
+SELECT student_id, level_code, term_code, comment_text, 'SYNC_TESTER', TIMESTAMP '2026-01-02 03:04:05'
+FROM merge_cand mc
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.student_id = mc.student_id AND c.level_code = mc.level_code
+                  AND c.term_code = mc.term_code AND c.comment_text = mc.comment_text)"""
+
+INCREMENTAL_RECONCILE_SINCE_SQL = sync_ctes() + """,
+touched AS (
+  SELECT student_id, term_code FROM w WHERE activity_ts > TIMESTAMP '2026-06-30 00:00:00'
+  UNION
+  SELECT student_id, term_code FROM c WHERE activity_ts > TIMESTAMP '2026-06-30 00:00:00')
+SELECT ch.* FROM changes ch
+WHERE EXISTS (SELECT 1 FROM touched t WHERE t.student_id = ch.student_id AND t.term_code = ch.term_code)"""
+
+RECONCILE_FOR_STUDENTS_SQL = sync_ctes() + """,
+chosen AS (
+  SELECT DISTINCT student_id FROM w GROUP BY student_id, term_code HAVING count(DISTINCT seq_no) >= 2)
+SELECT ch.* FROM changes ch WHERE ch.student_id IN (SELECT student_id FROM chosen)"""
+
+ORDERED_CHANGE_LOG_SQL = sync_ctes() + """
+SELECT row_number() OVER (ORDER BY action, student_name NULLS FIRST, term_code DESC NULLS LAST,
+                          student_id NULLS FIRST, level_code NULLS FIRST, comment_text NULLS FIRST) AS line_no,
+       *
+FROM changes"""
+
+RUN_SYNC_JOB_SQL = sync_ctes() + "," + CLEAN_CTES.replace("WITH rw AS", "rw AS") + "," + RUN_MODES_CTE + """,
+chosen AS (SELECT max(run_id) AS run_id FROM modes WHERE status = 'ok'),
+tot AS (
+  SELECT (SELECT count(*) FROM inserts) AS inserted, (SELECT count(*) FROM deletes) AS deleted,
+         coalesce((SELECT sum(attempts) FROM rejects), 0) AS errors)
+SELECT ch.run_id, m.mode, CAST(tot.inserted AS BIGINT) AS inserted, CAST(tot.deleted AS BIGINT) AS deleted,
+       CAST(tot.errors AS BIGINT) AS errors,
+       (m.mode = 'U' AND tot.inserted + tot.deleted > 0) AS published
+FROM chosen ch JOIN modes m ON m.run_id = ch.run_id, tot"""
+
+WRITE_RUN_OUTPUTS_SQL = sync_ctes() + "," + CLEAN_CTES.replace("WITH rw AS", "rw AS") + "," + RUN_MODES_CTE + """
+SELECT (SELECT max(run_id) FROM modes WHERE status = 'ok' AND mode = 'A') AS run_id, * FROM changes"""

@@ -35,12 +35,12 @@ SAMPLE_SEED = 17
 CONFIG = SyncConfig()
 
 
-def _tables(spark: SparkSession, root: str) -> T.SyncTables:
+def sync_tables(spark: SparkSession, root: str) -> T.SyncTables:
     return T.read_sync_tables(spark, root)
 
 
 def _plan(spark: SparkSession, root: str, config: SyncConfig = CONFIG):
-    return reconcile(_tables(spark, root), config)
+    return reconcile(sync_tables(spark, root), config)
 
 
 def _modes(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +57,7 @@ def pick_run(spark: SparkSession, root: str, mode: str | None = None) -> int:
     return int(row["r"]) if row["r"] is not None else 0
 
 
-def _stores(spark: SparkSession, root: str, label: str) -> tuple[VersionStore, RunOutputs]:
+def open_stores(spark: SparkSession, root: str, label: str) -> tuple[VersionStore, RunOutputs]:
     work = new_work_dir(spark, label)
     store = VersionStore(spark, f"{work}/comments")
     store.ensure_base(T.table_path(root, "comments"))
@@ -226,25 +226,25 @@ def resolve_run_mode(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_audit_run(spark: SparkSession, root: str) -> DataFrame:
     """Audit run: records change log, rejects, totals and report; publishes nothing."""
-    _, outputs = _stores(spark, root, "audit")
+    _, outputs = open_stores(spark, root, "audit")
     run_id = pick_run(spark, root, "A")
-    run_sync(_tables(spark, root), outputs, run_id, "A", CONFIG, None, RUN_USER, RUN_TS, RUN_TS)
+    run_sync(sync_tables(spark, root), outputs, run_id, "A", CONFIG, None, RUN_USER, RUN_TS, RUN_TS)
     return outputs.changes(run_id).select(*LOG_COLS)
 
 
 def reconcile_update_run(spark: SparkSession, root: str) -> DataFrame:
     """Update run: publishes the new comment table as a new version when anything changed."""
-    store, outputs = _stores(spark, root, "update")
+    store, outputs = open_stores(spark, root, "update")
     run_id = pick_run(spark, root, "U")
-    run_sync(_tables(spark, root), outputs, run_id, "U", CONFIG, store, RUN_USER, RUN_TS, RUN_TS)
+    run_sync(sync_tables(spark, root), outputs, run_id, "U", CONFIG, store, RUN_USER, RUN_TS, RUN_TS)
     return store.read()
 
 
 def run_sync_job(spark: SparkSession, root: str) -> DataFrame:
     """The job's entry point for its latest usable run: one status row."""
-    store, outputs = _stores(spark, root, "job")
+    store, outputs = open_stores(spark, root, "job")
     run_id = pick_run(spark, root)
-    result = run_job(spark, _tables(spark, root), T.read_table(spark, root, "run_params"),
+    result = run_job(spark, sync_tables(spark, root), T.read_table(spark, root, "run_params"),
                      T.read_table(spark, root, "param_defs"), outputs, run_id, store, CONFIG,
                      RUN_USER, RUN_TS)
     return outputs.totals(run_id).select(
@@ -254,17 +254,17 @@ def run_sync_job(spark: SparkSession, root: str) -> DataFrame:
 
 def write_run_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Record an audit run twice under the same id; the second replaces the first."""
-    _, outputs = _stores(spark, root, "outputs")
+    _, outputs = open_stores(spark, root, "outputs")
     run_id = pick_run(spark, root, "A")
     for _ in range(2):
-        run_sync(_tables(spark, root), outputs, run_id, "A", CONFIG, None, RUN_USER, RUN_TS, RUN_TS)
+        run_sync(sync_tables(spark, root), outputs, run_id, "A", CONFIG, None, RUN_USER, RUN_TS, RUN_TS)
     return outputs.changes(run_id).select(F.lit(run_id).cast("bigint").alias("run_id"), *LOG_COLS)
 
 
 def render_run_report(spark: SparkSession, root: str) -> DataFrame:
-    _, outputs = _stores(spark, root, "report")
+    _, outputs = open_stores(spark, root, "report")
     run_id = pick_run(spark, root, "A")
-    run_sync(_tables(spark, root), outputs, run_id, "A", CONFIG, None, RUN_USER, RUN_TS, RUN_TS)
+    run_sync(sync_tables(spark, root), outputs, run_id, "A", CONFIG, None, RUN_USER, RUN_TS, RUN_TS)
     return outputs.report_lines(run_id)
 
 
@@ -275,7 +275,7 @@ def ordered_change_log(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_for_students(spark: SparkSession, root: str) -> DataFrame:
     """Debug run for the students whose withdrawal has several versions."""
-    tables = _tables(spark, root)
+    tables = sync_tables(spark, root)
     ids = quality.withdrawal_version_changes(tables.withdrawals).select("student_id").distinct()
     return reconcile(tables.restrict(lambda df: df.join(ids, "student_id", "left_semi")), CONFIG).changes
 
@@ -286,7 +286,7 @@ def reconcile_with_cutoff(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_reconcile_since(spark: SparkSession, root: str) -> DataFrame:
     """Change log of the student-terms touched after a time, from their full history."""
-    tables = _tables(spark, root)
+    tables = sync_tables(spark, root)
     since = F.lit(INCREMENTAL_SINCE).cast("timestamp_ntz")
     touched = (tables.withdrawals.filter(F.col("activity_ts") > since).select(*KEY)
                .unionByName(tables.comments.filter(F.col("activity_ts") > since).select(*KEY))
@@ -308,17 +308,17 @@ def comment_version_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def second_run_changes(spark: SparkSession, root: str) -> DataFrame:
     """Audit change log computed on the output of a first update run."""
-    store, outputs = _stores(spark, root, "second")
+    store, outputs = open_stores(spark, root, "second")
     run_id = pick_run(spark, root, "U")
-    tables = _tables(spark, root)
+    tables = sync_tables(spark, root)
     run_sync(tables, outputs, run_id, "U", CONFIG, store, RUN_USER, RUN_TS, RUN_TS)
     after = T.SyncTables(tables.withdrawals, store.read(), tables.identities, tables.levels)
     return reconcile(after, CONFIG).changes
 
 
 def runs_until_stable(spark: SparkSession, root: str) -> DataFrame:
-    store, outputs = _stores(spark, root, "stable")
-    results = repeat_runs(_tables(spark, root), store, outputs, 1, CONFIG, RUN_USER, RUN_TS)
+    store, outputs = open_stores(spark, root, "stable")
+    results = repeat_runs(sync_tables(spark, root), store, outputs, 1, CONFIG, RUN_USER, RUN_TS)
     parts = [outputs.totals(r.run_id).select(F.lit(k + 1).cast("int").alias("run_no"),
                                              "inserted", "deleted", "errors")
              for k, r in enumerate(results)]
@@ -330,7 +330,7 @@ def runs_until_stable(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_inserts_without_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Insert-only repair, published as a new version only when rows were inserted."""
-    store, _ = _stores(spark, root, "merge")
+    store, _ = open_stores(spark, root, "merge")
     plan = _plan(spark, root)
     merged, inserted = insights.merge_inserts_without_deletes(plan, stamp_user(RUN_USER), RUN_TS)
     if inserted.limit(1).count() > 0:

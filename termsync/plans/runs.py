@@ -127,7 +127,7 @@ def run_sync(tables: SyncTables, outputs: RunOutputs, run_id: int, mode: str,
             totals = outputs.totals(run_id).first().asDict()
             return RunResult(run_id, mode, totals, True, done)
         base = store.current()
-        tables = SyncTables(tables.withdrawals, store.read(base), tables.identities, tables.levels)
+        tables = tables.replace(comments=store.read(base), raw_comments=store.read_raw(base))
     previous = outputs.latest(run_id)
     base_version = base["version"] if base is not None else None
     if mode == "U" and previous is not None and previous["base_version"] == base_version:

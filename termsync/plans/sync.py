@@ -18,11 +18,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsync.functions.text import clean_comment, date_text, withdrawal_comment
-from termsync.operators.changes import change_log, control_totals, delete_groups, set_diff
+from termsync.operators.changes import change_log, control_totals, delete_groups
 from termsync.operators.history import (chosen_identity, filter_from_cutoff, latest_per_key,
                                         level_as_of, versions_per_key)
 from termsync.plans.config import SyncConfig
@@ -61,36 +61,74 @@ def observed_state(comments: DataFrame, prefix: str, cutoff: str) -> DataFrame:
 
 @dataclass
 class SyncPlan:
-    """Lazy DataFrames of one sync run over ``tables`` with ``config``."""
+    """Lazy DataFrames of one sync run over ``tables`` with ``config``.
+
+    Both diffs come from one aggregate, ``state``: every desired row and every
+    observed row in scope, grouped by (student, term, value) with flags for which
+    side holds it. NULL groups with NULL, as a set difference needs. The grouping
+    aggregates partially before its shuffle, so repeated comments collapse where
+    they are read.
+    """
 
     tables: SyncTables
     config: SyncConfig
 
+    @cached_property
+    def state(self) -> DataFrame:
+        """(student_id, term_code, value, in_desired, in_observed, raw_null) per distinct value."""
+        cfg = self.config
+        w = self.tables.scoped("withdrawals", "term_code", cfg.cutoff).select(
+            "student_id", "term_code", "seq_no", "effective_date")
+        desired = latest_per_key(w, KEY, "seq_no").select(
+            "student_id", "term_code", date_text(F.col("effective_date")).alias("value"),
+            F.lit(True).alias("d"), F.lit(False).alias("o"), F.lit(False).alias("n"))
+        c = self.tables.scoped("comments", "term_code", cfg.cutoff).select(
+            "student_id", "term_code", "comment_text")
+        observed = c.select("student_id", "term_code", clean_comment(F.col("comment_text"), cfg.prefix).alias("value"),
+                            F.lit(False).alias("d"), F.lit(True).alias("o"),
+                            F.col("comment_text").isNull().alias("n"))
+        return (desired.unionByName(observed).groupBy("student_id", "term_code", "value")
+                .agg(F.max("d").alias("in_desired"), F.max("o").alias("in_observed"),
+                     F.max("n").alias("raw_null")))
+
     @cached_property
     def desired(self) -> DataFrame:
-        return desired_state(self.tables.withdrawals, self.config.cutoff)
+        return self.state.filter("in_desired").select("student_id", "term_code", F.col("value").alias("date_text"))
 
     @cached_property
     def observed(self) -> DataFrame:
-        return observed_state(self.tables.comments, self.config.prefix, self.config.cutoff)
+        return self.state.filter("in_observed").select("student_id", "term_code", "value")
 
     @cached_property
     def stale(self) -> DataFrame:
-        return set_diff(self.observed, self.desired)
+        return self.state.filter(F.col("in_observed") & ~F.col("in_desired")).select(
+            "student_id", "term_code", "value")
 
     @cached_property
     def missing_before_deletes(self) -> DataFrame:
-        return set_diff(self.desired, self.observed)
+        return self.state.filter(F.col("in_desired") & ~F.col("in_observed")).select(
+            "student_id", "term_code", F.col("value").alias("date_text"))
 
     @cached_property
     def identity(self) -> DataFrame:
         """One row per student with a current identity: external_id, student_name, identity_rows."""
         return chosen_identity(self.tables.identities, self.config.name_width)
 
+    @cached_property
+    def pair_state(self) -> DataFrame:
+        """``state`` with in_delete: the (student, term) holds a stale value and the student a current identity."""
+        pair = Window.partitionBy(*KEY)
+        stale_pair = F.max(F.col("in_observed") & ~F.col("in_desired")).over(pair)
+        ids = self.identity.select("student_id", F.lit(True).alias("_has_id"))
+        return (self.state.withColumn("_stale_pair", stale_pair)
+                .join(ids, "student_id", "left")
+                .withColumn("in_delete", F.col("_stale_pair") & F.col("_has_id").isNotNull())
+                .drop("_stale_pair", "_has_id"))
+
     @cached_property
     def delete_pairs(self) -> DataFrame:
         """Stale (student, term) pairs of students with a current identity, with their names."""
-        pairs = self.stale.select(*KEY).distinct()
+        pairs = self.pair_state.filter("in_delete").select(*KEY).distinct()
         return pairs.join(self.identity.drop("identity_rows"), "student_id", "inner")
 
     @cached_property
@@ -107,8 +145,16 @@ class SyncPlan:
 
     @cached_property
     def missing(self) -> DataFrame:
-        """Desired values the comments show no longer after the deletes."""
-        return set_diff(self.desired, observed_state(self.kept, self.config.prefix, self.config.cutoff))
+        """Desired values the comments no longer show once the deletes are applied.
+
+        Outside a delete pair the comments stay, so a value is missing when no
+        comment shows it. Inside one only NULL comments stay, so every desired
+        value is missing except a NULL date next to a NULL comment.
+        """
+        d, o, n, v = F.col("in_desired"), F.col("in_observed"), F.col("raw_null"), F.col("value")
+        gone = F.col("in_delete")
+        cond = d & ((~gone & ~o) | (gone & ~(v.isNull() & n)))
+        return self.pair_state.filter(cond).select("student_id", "term_code", v.alias("date_text"))
 
     @cached_property
     def candidates(self) -> DataFrame:

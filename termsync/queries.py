@@ -292,11 +292,12 @@ def incremental_reconcile_since(spark: SparkSession, root: str) -> DataFrame:
                .unionByName(tables.comments.filter(F.col("activity_ts") > since).select(*KEY))
                .distinct())
     students = touched.select("student_id").distinct()
-    narrowed = T.SyncTables(
-        tables.withdrawals.join(touched, KEY, "left_semi"),
-        tables.comments.join(touched, KEY, "left_semi"),
-        tables.identities.join(students, "student_id", "left_semi"),
-        tables.levels.join(students, "student_id", "left_semi"))
+    by_pair = {n: getattr(tables, n).join(touched, KEY, "left_semi") for n in ("withdrawals", "comments")}
+    by_student = {n: getattr(tables, n).join(students, "student_id", "left_semi")
+                  for n in ("identities", "levels")}
+    narrowed = tables.replace(**by_pair, **by_student,
+                              raw_withdrawals=tables.raw["withdrawals"].join(touched, KEY, "left_semi"),
+                              raw_comments=tables.raw["comments"].join(touched, KEY, "left_semi"))
     return reconcile(narrowed, CONFIG).changes.join(touched, KEY, "left_semi").select(*LOG_COLS)
 
 
@@ -312,7 +313,7 @@ def second_run_changes(spark: SparkSession, root: str) -> DataFrame:
     run_id = pick_run(spark, root, "U")
     tables = sync_tables(spark, root)
     run_sync(tables, outputs, run_id, "U", CONFIG, store, RUN_USER, RUN_TS, RUN_TS)
-    after = T.SyncTables(tables.withdrawals, store.read(), tables.identities, tables.levels)
+    after = tables.replace(comments=store.read(), raw_comments=store.read_raw())
     return reconcile(after, CONFIG).changes
 
 
@@ -349,7 +350,8 @@ def student_term_sync_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_format_audit(spark: SparkSession, root: str) -> DataFrame:
-    return insights.comment_format_audit(T.read_table(spark, root, "comments"), CONFIG.cutoff, CONFIG.prefix)
+    comments = T.read_scoped(spark, root, "comments", "term_code", CONFIG.cutoff)
+    return insights.comment_format_audit(comments, CONFIG.cutoff, CONFIG.prefix)
 
 
 def unrelated_comments_at_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -374,7 +376,7 @@ def change_log_by_term_level(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_level_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    return insights.comment_level_mismatch(T.read_table(spark, root, "comments"),
+    return insights.comment_level_mismatch(T.read_scoped(spark, root, "comments", "term_code", CONFIG.cutoff),
                                            T.read_table(spark, root, "levels"), CONFIG.cutoff, CONFIG.prefix)
 
 
@@ -393,7 +395,8 @@ def approx_withdrawal_lag_quantiles(spark: SparkSession, root: str) -> DataFrame
 
 
 def approx_frequent_comment_texts(spark: SparkSession, root: str) -> DataFrame:
-    return approx.frequent_comment_texts(T.read_table(spark, root, "comments"), CONFIG.cutoff)
+    comments = T.read_scoped(spark, root, "comments", "term_code", CONFIG.cutoff)
+    return approx.frequent_comment_texts(comments, CONFIG.cutoff)
 
 
 def approx_students_per_user(spark: SparkSession, root: str) -> DataFrame:

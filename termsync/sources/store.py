@@ -103,6 +103,13 @@ class VersionStore:
             raise ValueError(f"no published version under {self.root}")
         return scan_table(self.spark, entry["path"], self.schema)
 
+    def read_raw(self, entry: Row | None = None) -> DataFrame:
+        """The declared columns of a version as stored (for filters pushed to the scan)."""
+        entry = entry or self.current()
+        if entry is None:
+            raise ValueError(f"no published version under {self.root}")
+        return self.spark.read.schema(self.schema).parquet(entry["path"]).select(*self.schema.fieldNames())
+
     def write_version_data(self, df: DataFrame, version: int) -> str:
         """Write the rows of a version to a new folder; it is not current until committed."""
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"

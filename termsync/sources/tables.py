@@ -8,8 +8,6 @@ table's NOT NULL columns instead of failing the whole load.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,8 +94,7 @@ def empty_as_null(df: DataFrame) -> DataFrame:
 
 def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read the declared columns of a Parquet table with empty strings as NULL."""
-    raw = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    return empty_as_null(raw)
+    return empty_as_null(spark.read.schema(schema).parquet(path).select(*schema.fieldNames()))
 
 
 def table_path(root: str, name: str) -> str:
@@ -129,29 +126,63 @@ def first_null_column(columns) -> Column:
     return expr
 
 
-@dataclass(frozen=True)
 class SyncTables:
-    """The four inputs of the sync job, already typed and cleaned."""
+    """The four inputs of the sync job, typed and cleaned.
+
+    ``raw`` optionally holds the same tables as stored (declared schema, strings
+    untouched). Filters on a term in scope are then applied to the stored column
+    before empty strings become NULL, so they reach the Parquet scan as pushed
+    filters; '' sorts before any cutoff, so the result is the same.
+    """
 
-    withdrawals: DataFrame
-    comments: DataFrame
-    identities: DataFrame
-    levels: DataFrame
+    def __init__(self, withdrawals: DataFrame, comments: DataFrame, identities: DataFrame,
+                 levels: DataFrame, raw: dict[str, DataFrame] | None = None):
+        self.withdrawals = withdrawals
+        self.comments = comments
+        self.identities = identities
+        self.levels = levels
+        self.raw = dict(raw or {})
+
+    def scoped(self, name: str, column: str, cutoff: str) -> DataFrame:
+        """Rows of table ``name`` whose ``column`` is at or after ``cutoff`` (text order)."""
+        raw = self.raw.get(name)
+        if raw is not None:
+            return empty_as_null(raw.filter(F.col(column) >= F.lit(cutoff)))
+        return getattr(self, name).filter(F.col(column) >= F.lit(cutoff))
+
+    def replace(self, **tables: DataFrame) -> "SyncTables":
+        """A copy with some tables replaced (their stored form is forgotten unless given as raw_<name>)."""
+        current = {n: getattr(self, n) for n in ("withdrawals", "comments", "identities", "levels")}
+        raw = {n: df for n, df in self.raw.items() if n not in tables}
+        for name, df in tables.items():
+            if name.startswith("raw_"):
+                raw[name[4:]] = df
+            else:
+                current[name] = df
+        return SyncTables(**current, raw=raw)
 
     def restrict(self, keep) -> "SyncTables":
         """Apply the same row filter (a function of a DataFrame) to every table."""
-        return SyncTables(keep(self.withdrawals), keep(self.comments),
-                          keep(self.identities), keep(self.levels))
-
-
-def read_sync_tables(spark: SparkSession, root: str, comments: DataFrame | None = None) -> SyncTables:
-    """Typed inputs of the sync job; ``comments`` overrides the stored comment table."""
-    return SyncTables(
-        withdrawals=read_table(spark, root, "withdrawals"),
-        comments=comments if comments is not None else read_table(spark, root, "comments"),
-        identities=read_table(spark, root, "identities"),
-        levels=read_table(spark, root, "levels"),
-    )
+        return SyncTables(keep(self.withdrawals), keep(self.comments), keep(self.identities),
+                          keep(self.levels), {n: keep(df) for n, df in self.raw.items()})
+
+
+def read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The declared columns of a Parquet table as stored."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def read_scoped(spark: SparkSession, root: str, name: str, column: str, cutoff: str) -> DataFrame:
+    """Rows of a table with ``column`` >= ``cutoff``, filtered at the scan, then cleaned."""
+    raw = read_raw(spark, table_path(root, name), SCHEMAS[name])
+    return empty_as_null(raw.filter(F.col(column) >= F.lit(cutoff)))
+
+
+def read_sync_tables(spark: SparkSession, root: str) -> SyncTables:
+    """Typed inputs of the sync job from ``root``."""
+    names = ("withdrawals", "comments", "identities", "levels")
+    raw = {n: read_raw(spark, table_path(root, n), SCHEMAS[n]) for n in names}
+    return SyncTables(*(empty_as_null(raw[n]) for n in names), raw=raw)
 
 
 def load_withdrawals(df: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -53,51 +53,83 @@ CASES = [
 ]
 
 
-def comment_rows(items):
+def comment_rows(items, student):
     rows = []
     for item in items:
         if isinstance(item, tuple) and item[0] in ("UG", "GR", "PR"):
-            rows.append(comment(item[1], level=item[0]))
+            rows.append(comment(item[1], level=item[0], student=student))
         elif isinstance(item, tuple):
-            rows.append(comment(item[1], term=item[0]))
+            rows.append(comment(item[1], term=item[0], student=student))
         else:
-            rows.append(comment(item))
+            rows.append(comment(item, student=student))
     return rows
 
 
-def run(spark, t: SyncTables):
+def as_student(rows, student):
+    return [(student,) + tuple(r[1:]) for r in rows]
+
+
+def per_student(plan):
+    """(deleted, inserted, errors) per student from one run's change log and rejects."""
+    counts = {}
+    for r in plan.changes.groupBy("student_id", "action").count().collect():
+        d = counts.setdefault(r["student_id"], [0, 0, 0])
+        d[0 if r["action"] == "Delete" else 1] += r["count"]
+    for r in plan.rejects.groupBy("student_id").agg(F.sum("attempts").alias("a")).collect():
+        counts.setdefault(r["student_id"], [0, 0, 0])[2] += r["a"]
+    return {k: tuple(v) for k, v in counts.items()}
+
+
+@pytest.fixture(scope="module")
+def runs(spark):
+    """All cases in one run, case number as student id (every step works within one student)."""
+    rows = {"withdrawals": [], "comments": [], "identities": [], "levels": []}
+    for cid, setup, before, *_ in CASES:
+        for name in ("withdrawals", "identities", "levels"):
+            rows[name] += as_student(setup[name], cid)
+        rows["comments"] += comment_rows(before, cid)
+    t = tables(spark, **rows)
     plan = reconcile(t, SyncConfig(cutoff="201240"))
-    totals = plan.totals.first().asDict()
     after = apply_changes(t.comments, plan.changes, "TESTER", RUN_TS)
-    return plan, totals, after
+    second = reconcile(SyncTables(t.withdrawals, after, t.identities, t.levels), SyncConfig(cutoff="201240"))
+    totals = plan.totals.first().asDict()
+    return {
+        "first": per_student(plan),
+        "second": per_student(second),
+        "before": [r.asDict() for r in t.comments.collect()],
+        "after": [r.asDict() for r in after.collect()],
+        "totals": totals,
+    }
 
 
 @pytest.mark.parametrize("cid,setup,before,deleted,inserted,errors,after", CASES, ids=[str(c[0]) for c in CASES])
-def test_case(spark, cid, setup, before, deleted, inserted, errors, after):
-    t = tables(spark, comments=comment_rows(before), **setup)
-    plan, totals, new = run(spark, t)
-    assert (totals["deleted"], totals["inserted"], totals["errors"]) == (deleted, inserted, errors)
-    assert totals["processed"] == deleted + inserted
-    got = Counter((r["level_code"], r["comment_text"]) for r in new.collect())
+def test_case(runs, cid, setup, before, deleted, inserted, errors, after):
+    assert runs["first"].get(cid, (0, 0, 0)) == (deleted, inserted, errors)
+    got = Counter((r["level_code"], r["comment_text"]) for r in runs["after"] if r["student_id"] == cid)
     if after is None:
-        want = Counter((r["level_code"], r["comment_text"]) for r in t.comments.collect())
+        want = Counter((r["level_code"], r["comment_text"]) for r in runs["before"] if r["student_id"] == cid)
         assert got == want
-        assert new.filter(F.col("user_id") == "TESTER").count() == 0
+        assert not any(r["user_id"] == "TESTER" for r in runs["after"] if r["student_id"] == cid)
     else:
         assert got == Counter(after)
     # a second run changes nothing, except the cases that churn on every run
-    second = SyncTables(t.withdrawals, new, t.identities, t.levels)
-    again = reconcile(second, SyncConfig(cutoff="201240")).totals.first().asDict()
+    again = runs["second"].get(cid, (0, 0, 0))
     if cid in (13, 20):
-        assert (again["deleted"], again["inserted"], again["errors"]) == (deleted, inserted, errors)
+        assert again == (deleted, inserted, errors)
     else:
-        assert again["processed"] == 0 and again["errors"] == 0
+        assert again == (0, 0, 0)
+
+
+def test_totals_add_up(runs):
+    t = runs["totals"]
+    assert t["deleted"] == sum(v[0] for v in runs["first"].values())
+    assert t["inserted"] == sum(v[1] for v in runs["first"].values())
+    assert t["errors"] == sum(v[2] for v in runs["first"].values())
+    assert t["processed"] == t["inserted"] + t["deleted"]
 
 
-def test_restamped_rows_carry_run_user_and_time(spark):
-    t = tables(spark, comments=comment_rows([GOOD, "Honor roll"]), **case())
-    _, _, new = run(spark, t)
-    rows = new.collect()
+def test_restamped_rows_carry_run_user_and_time(runs):
+    rows = [r for r in runs["after"] if r["student_id"] == 7]
     assert len(rows) == 1 and rows[0]["user_id"] == "TESTER" and rows[0]["activity_ts"] == RUN_TS
 
 

@@ -28,25 +28,32 @@ def filter_current(df: DataFrame, marker: str = "change_ind") -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Rows holding the greatest ``order`` within each key; ties all stay.
 
-    Rows with a NULL key or order value drop. ``rank() == 1`` plans as one shuffle
-    on the keys with a partial group limit before it, so superseded versions are
-    discarded map-side.
+    Rows with a NULL key or order value drop, and exact copies count once. Copies
+    are removed first by a partial (map-side) aggregate, so a row re-delivered
+    millions of times never reaches one task in full; ``rank() == 1`` then plans
+    with a partial group limit before its shuffle, so superseded versions are
+    discarded map-side as well.
     """
     cond = F.col(order).isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return (df.filter(cond)
+    return (df.filter(cond).distinct()
             .withColumn("_rank", F.rank().over(w))
             .filter(F.col("_rank") == 1)
             .drop("_rank"))
 
 
+def with_display_name(df: DataFrame, last: str = "last_name", first: str = "first_name", width: int = 30,
+                      out: str = "student_name") -> DataFrame:
+    """``df`` with a 'Last, First' display name column, cut to ``width`` and title-cased."""
+    return df.withColumn(out, display_name(F.col(last), F.col(first), width))
+
+
 def current_names(identities: DataFrame, width: int = 30) -> DataFrame:
     """Current identity rows with their display name (student_id, external_id, student_name)."""
-    return (filter_current(identities)
-            .select("student_id", "external_id",
-                    display_name(F.col("last_name"), F.col("first_name"), width).alias("student_name")))
+    named = with_display_name(filter_current(identities), width=width)
+    return named.select("student_id", "external_id", "student_name")
 
 
 def chosen_identity(identities: DataFrame, width: int = 30) -> DataFrame:
@@ -88,6 +95,8 @@ def asof_keys(left: DataFrame, right: DataFrame, by: str, left_on: str, right_on
     rk = (right.select(F.col(by).alias("_by"), F.col(right_on).alias("_k"))
           .filter(F.col("_by").isNotNull() & F.col("_k").isNotNull())
           .distinct().withColumn("_side", F.lit(0)))
+    # Both key sets are distinct, so one ``by`` group holds at most two keys per
+    # distinct term, however many rows the student has in either table.
     w = (Window.partitionBy("_by").orderBy("_k", "_side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = F.max(F.when(F.col("_side") == 0, F.col("_k"))).over(w)

@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from termsync.functions.text import WITHDRAWAL_PREFIX
 
+# Reason recorded for an insert that would break the NOT NULL level column.
+NULL_LEVEL_REASON = "level_code is NULL: insert would violate NOT NULL on level_code"
+
 
 @dataclass(frozen=True)
 class SyncConfig:
@@ -24,6 +30,10 @@ class SyncConfig:
     name_width: int = 30
     user_width: int = 30
 
+    def reject_rules(self) -> list[tuple[Column, str]]:
+        """Write rules an insert must pass: (condition marking a bad row, reason)."""
+        return [(F.col("level_code").isNull(), NULL_LEVEL_REASON)]
+
     def with_cutoff(self, cutoff: str) -> "SyncConfig":
         return SyncConfig(cutoff, self.prefix, self.job, self.mode_param,
                           self.name_width, self.user_width)

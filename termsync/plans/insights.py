@@ -180,3 +180,19 @@ def merge_inserts_without_deletes(plan: SyncPlan, user: str, run_ts) -> tuple[Da
     """(merged comment table, inserted rows): insert-only repair that never removes a row."""
     stamped = stamped_inserts(merge_candidates(plan), user, run_ts)
     return insert_missing(plan.tables.comments, stamped, FOUR)
+
+
+def deleted_comment_authors(plan: SyncPlan) -> DataFrame:
+    """Per writing user: stored comment rows the planned deletes remove, how many of them are
+    not withdrawal comments, and over how many students.
+
+    A stale value deletes every comment of its (student, term), so this shows whose notes
+    a run would destroy before it is run in update mode.
+    """
+    rows = (plan.tables.comments.filter(F.col("comment_text").isNotNull())
+            .join(plan.delete_pairs.select(*KEY), KEY, "left_semi"))
+    unrelated = ~cleaned_is_date(F.col("comment_text"), plan.config.prefix)
+    return rows.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(unrelated).cast("bigint").alias("unrelated_rows"),
+        F.count_distinct("student_id").alias("students"))

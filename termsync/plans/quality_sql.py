@@ -170,6 +170,17 @@ FROM missing m
 WHERE EXISTS (SELECT 1 FROM i WHERE i.student_id = m.student_id AND i.change_ind IS NULL)
   AND NOT EXISTS (SELECT 1 FROM l WHERE l.student_id = m.student_id AND l.effective_term <= m.term_code)"""
 
+DELETED_COMMENT_AUTHORS_SQL = sync_ctes() + f"""
+SELECT c.user_id, count(*) AS rows,
+  count(*) FILTER (WHERE NOT coalesce(regexp_full_match(trim(replace(c.comment_text, 'Withdrawal Date ', ''), ' '),
+                                                        '[0-9]{{2}}-(?i:{_MONTHS})-[0-9]{{4}}'), false))
+    AS unrelated_rows,
+  count(DISTINCT c.student_id) AS students
+FROM c
+WHERE c.comment_text IS NOT NULL
+  AND EXISTS (SELECT 1 FROM deletes d WHERE d.student_id = c.student_id AND d.term_code = c.term_code)
+GROUP BY c.user_id"""
+
 CHANGE_LOG_BY_TERM_LEVEL_SQL = sync_ctes() + """
 SELECT term_code, level_code,
   count(*) FILTER (WHERE action = 'Delete') AS deleted,

@@ -21,11 +21,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsync.functions.text import clean_comment, date_text, withdrawal_comment
-from termsync.operators.changes import change_log, control_totals, delete_groups
+from termsync.functions.text import clean_comment, date_text, stamp_user, withdrawal_comment
+from termsync.operators.changes import change_log, control_totals, delete_groups, split_rejects
 from termsync.operators.history import (chosen_identity, filter_from_cutoff, latest_per_key,
                                         level_as_of, versions_per_key)
-from termsync.plans.config import SyncConfig
+from termsync.plans.config import NULL_LEVEL_REASON, SyncConfig
 from termsync.sources.tables import SyncTables
 
 KEY = ["student_id", "term_code"]
@@ -33,14 +33,12 @@ CHANGE_COLS = ["student_id", "external_id", "student_name", "level_code", "term_
 LOG_COLS = ["action"] + CHANGE_COLS
 REJECT_COLS = LOG_COLS + ["error", "attempts"]
 
-# Reason recorded for an insert that would break the NOT NULL level column.
-NULL_LEVEL_REASON = "level_code is NULL: insert would violate NOT NULL on level_code"
 
 
 def latest_withdrawals(withdrawals: DataFrame) -> DataFrame:
     """Distinct withdrawal rows holding the highest seq_no of their (student, term)."""
     cols = ["student_id", "term_code", "seq_no", "effective_date", "activity_ts"]
-    return latest_per_key(withdrawals.select(*cols), KEY, "seq_no").distinct()
+    return latest_per_key(withdrawals.select(*cols), KEY, "seq_no")
 
 
 def desired_state(withdrawals: DataFrame, cutoff: str) -> DataFrame:
@@ -164,22 +162,25 @@ class SyncPlan:
         return (with_id.join(levels, KEY, "inner")
                 .withColumn("comment_text", withdrawal_comment(F.col("date_text"), self.config.prefix)))
 
+    @cached_property
+    def checked(self) -> tuple[DataFrame, DataFrame]:
+        """(candidates passing every write rule, candidates failing one, with ``error``)."""
+        return split_rejects(self.candidates, self.config.reject_rules())
+
     @cached_property
     def inserts(self) -> DataFrame:
         """Distinct rows to insert, with external id and name."""
-        return (self.candidates.filter(F.col("level_code").isNotNull())
-                .select(*CHANGE_COLS).distinct())
+        return self.checked[0].select(*CHANGE_COLS).distinct()
 
     @cached_property
     def rejects(self) -> DataFrame:
-        """Insert candidates at a NULL level, with the writes each would have attempted."""
-        bad = self.candidates.filter(F.col("level_code").isNull())
+        """Insert candidates breaking a write rule, with the writes each would have attempted."""
+        bad = self.checked[1]
         versions = versions_per_key(
             self.tables.withdrawals.join(bad.select(*KEY).distinct(), KEY, "left_semi"),
             KEY, ["seq_no", "effective_date", "activity_ts"])
         return (bad.join(versions, KEY, "inner")
-                .select(F.lit("Insert").alias("action"), *CHANGE_COLS,
-                        F.lit(NULL_LEVEL_REASON).alias("error"),
+                .select(F.lit("Insert").alias("action"), *CHANGE_COLS, "error",
                         (F.col("versions") * F.col("identity_rows") * F.col("level_rows"))
                         .cast("bigint").alias("attempts")))
 
@@ -210,6 +211,16 @@ def reconcile(tables: SyncTables, config: SyncConfig | None = None) -> SyncPlan:
     return SyncPlan(tables, config or SyncConfig())
 
 
+def plan_deletes(tables: SyncTables, config: SyncConfig | None = None) -> DataFrame:
+    """Comment rows to delete, with the student's external id and name."""
+    return reconcile(tables, config).deletes
+
+
+def plan_inserts(tables: SyncTables, config: SyncConfig | None = None) -> DataFrame:
+    """Comment rows to insert, computed against the comments left after the deletes."""
+    return reconcile(tables, config).inserts
+
+
 def stamped_inserts(inserts: DataFrame, user: str, run_ts) -> DataFrame:
     """Rows an update run writes: the comment columns with one user and one timestamp."""
     return inserts.select("student_id", "level_code", "term_code", "comment_text",
@@ -217,6 +228,11 @@ def stamped_inserts(inserts: DataFrame, user: str, run_ts) -> DataFrame:
                           F.lit(run_ts).cast("timestamp_ntz").alias("activity_ts"))
 
 
+def build_target_rows(inserts: DataFrame, user: str, run_ts, width: int = 30) -> DataFrame:
+    """New comment rows: the user upper-cased and cut to ``width``, one timestamp for the run."""
+    return stamped_inserts(inserts, stamp_user(user, width), run_ts)
+
+
 def apply_changes(comments: DataFrame, changes: DataFrame, user: str, run_ts) -> DataFrame:
     """The new comment table: comments minus the Delete rows, plus the stamped Insert rows.
 

@@ -370,6 +370,10 @@ def withdrawals_without_level(spark: SparkSession, root: str) -> DataFrame:
     return insights.withdrawals_without_level(_plan(spark, root))
 
 
+def deleted_comment_authors(spark: SparkSession, root: str) -> DataFrame:
+    return insights.deleted_comment_authors(_plan(spark, root))
+
+
 def change_log_by_term_level(spark: SparkSession, root: str) -> DataFrame:
     plan = _plan(spark, root)
     return insights.change_log_by_term_level(plan.changes, plan.rejects)

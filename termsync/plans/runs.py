@@ -85,7 +85,7 @@ def record_run(plan, outputs: RunOutputs, run_id: int, job: str, started: dateti
     together); totals and report are computed from what was written.
     """
     attempt = outputs.new_attempt(run_id)
-    outputs.write_records(attempt, plan.records())
+    outputs.write_records(attempt, plan.pinned().records())
     records = plan.tables.comments.sparkSession.read.schema(
         "kind string, action string, student_id long, external_id string, student_name string, "
         "level_code string, term_code string, comment_text string, error string, attempts long"

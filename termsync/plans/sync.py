@@ -25,7 +25,8 @@ from termsync.functions.text import clean_comment, date_text, stamp_user, withdr
 from termsync.operators.changes import change_log, control_totals, delete_groups, split_rejects
 from termsync.operators.history import (chosen_identity, filter_from_cutoff, latest_per_key,
                                         level_as_of, versions_per_key)
-from termsync.plans.config import NULL_LEVEL_REASON, SyncConfig
+from termsync.plans.config import SyncConfig
+from termsync.session import new_work_dir
 from termsync.sources.tables import SyncTables
 
 KEY = ["student_id", "term_code"]
@@ -193,6 +194,29 @@ class SyncPlan:
     def totals(self) -> DataFrame:
         return control_totals(self.changes, self.rejects)
 
+    def pinned(self, *names: str) -> "SyncPlan":
+        """This plan with shared intermediates written once to the shared work folder.
+
+        ``names`` are plan properties, written in the order given (default: the
+        chosen identities, the per-value diff state with its delete flags, and the
+        insert candidates, which feed the deletes, missing values, inserts and
+        rejects). Each is written as Parquet under ``spark.checkpoint.dir`` and read
+        back, so it is computed once instead of once per output that uses it, and a
+        lost executor costs a re-read of that table rather than a recomputation from
+        the raw inputs.
+        """
+        names = names or ("identity", "pair_state", "candidates")
+        spark = self.tables.comments.sparkSession
+        work = new_work_dir(spark, "plan")
+        plan = SyncPlan(self.tables, self.config)
+        for name in names:
+            path = f"{work}/{name}"
+            getattr(plan, name).write.parquet(path)
+            plan.__dict__[name] = spark.read.parquet(path)
+            if name == "pair_state" and "state" not in names:
+                plan.__dict__["state"] = plan.pair_state.drop("in_delete")
+        return plan
+
     def records(self) -> DataFrame:
         """Change log and rejects in one DataFrame (``kind`` = change or reject).
 

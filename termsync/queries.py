@@ -43,6 +43,11 @@ def _plan(spark: SparkSession, root: str, config: SyncConfig = CONFIG):
     return reconcile(sync_tables(spark, root), config)
 
 
+def _pinned_plan(spark: SparkSession, root: str, *names: str):
+    """The plan with the intermediates that several of its outputs share written once."""
+    return reconcile(sync_tables(spark, root), CONFIG).pinned(*names)
+
+
 def _modes(spark: SparkSession, root: str) -> DataFrame:
     return resolve_run_params(T.read_table(spark, root, "run_params"), T.read_table(spark, root, "param_defs"),
                               CONFIG.job, CONFIG.mode_param)
@@ -269,7 +274,7 @@ def render_run_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ordered_change_log(spark: SparkSession, root: str) -> DataFrame:
-    changes = _plan(spark, root).changes
+    changes = _pinned_plan(spark, root, "identity", "pair_state").changes
     return number_rows(changes, change_order()).select("line_no", *LOG_COLS)
 
 
@@ -332,7 +337,7 @@ def runs_until_stable(spark: SparkSession, root: str) -> DataFrame:
 def merge_inserts_without_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Insert-only repair, published as a new version only when rows were inserted."""
     store, _ = open_stores(spark, root, "merge")
-    plan = _plan(spark, root)
+    plan = _pinned_plan(spark, root, "state")
     merged, inserted = insights.merge_inserts_without_deletes(plan, stamp_user(RUN_USER), RUN_TS)
     if inserted.limit(1).count() > 0:
         store.publish(merged, run_id=pick_run(spark, root, "U"))
@@ -342,11 +347,11 @@ def merge_inserts_without_deletes(spark: SparkSession, root: str) -> DataFrame:
 # Explanations ----------------------------------------------------------------------------
 
 def term_sync_summary(spark: SparkSession, root: str) -> DataFrame:
-    return insights.term_sync_summary(_plan(spark, root))
+    return insights.term_sync_summary(_pinned_plan(spark, root, "state"))
 
 
 def student_term_sync_status(spark: SparkSession, root: str) -> DataFrame:
-    return insights.student_term_sync_status(_plan(spark, root))
+    return insights.student_term_sync_status(_pinned_plan(spark, root, "state"))
 
 
 def comment_format_audit(spark: SparkSession, root: str) -> DataFrame:

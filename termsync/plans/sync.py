@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsync.functions.text import clean_comment, date_text, stamp_user, withdrawal_comment
@@ -35,7 +35,6 @@ LOG_COLS = ["action"] + CHANGE_COLS
 REJECT_COLS = LOG_COLS + ["error", "attempts"]
 
 
-
 def latest_withdrawals(withdrawals: DataFrame) -> DataFrame:
     """Distinct withdrawal rows holding the highest seq_no of their (student, term)."""
     cols = ["student_id", "term_code", "seq_no", "effective_date", "activity_ts"]
@@ -116,12 +115,15 @@ class SyncPlan:
     @cached_property
     def pair_state(self) -> DataFrame:
         """``state`` with in_delete: the (student, term) holds a stale value and the student a current identity."""
-        pair = Window.partitionBy(*KEY)
-        stale_pair = F.max(F.col("in_observed") & ~F.col("in_desired")).over(pair)
+        # The stale pairs come from a partial aggregate and are joined back, not from
+        # a window over (student, term): a pair holding very many distinct values
+        # then stays splittable by adaptive skew handling instead of filling one task.
+        stale_pairs = (self.state.filter(F.col("in_observed") & ~F.col("in_desired"))
+                       .select(*KEY).distinct().withColumn("_stale_pair", F.lit(True)))
         ids = self.identity.select("student_id", F.lit(True).alias("_has_id"))
-        return (self.state.withColumn("_stale_pair", stale_pair)
+        return (self.state.join(stale_pairs, KEY, "left")
                 .join(ids, "student_id", "left")
-                .withColumn("in_delete", F.col("_stale_pair") & F.col("_has_id").isNotNull())
+                .withColumn("in_delete", F.col("_stale_pair").isNotNull() & F.col("_has_id").isNotNull())
                 .drop("_stale_pair", "_has_id"))
 
     @cached_property

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from termsync.llm import (
     benchmark_overlap,
     boilerplate,
+    language,
     licenses,
+    mixing,
     near_duplicates,
     quality,
     quality_rules,
@@ -90,3 +92,18 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicates(read(spark, root, "documents")).drop("document")
+
+
+def language_guesses(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of those that state one."""
+    documents = read(spark, root, "documents")
+    learnt = documents.filter(F.col("doc_id").isNotNull() & ~in_fold("doc_id", 3, 1) & F.col("lang").isNotNull())
+    models = language.learn_languages(learnt.select("lang", "text"))
+    return language.classify(documents, models, ["doc_id"]).select(
+        "doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Documents drawn so that sources, languages and topics come closer to even shares."""
+    drawn = mixing.mix(read(spark, root, "documents"))
+    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "weight", "copies")

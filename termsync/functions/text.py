@@ -87,7 +87,7 @@ def stamp_user(user: str, width: int = 30) -> str:
 
 def matches(c: Column, pattern: str) -> Column:
     """Whole-string regular expression match (NULL stays NULL)."""
-    return c.rlike(f"^(?:{pattern})$")
+    return c.rlike(rf"\A(?:{pattern})\z")
 
 
 def comment_kind(text: Column, prefix: str = WITHDRAWAL_PREFIX) -> Column:

@@ -74,12 +74,6 @@ def chosen_identity(identities: DataFrame, width: int = 30) -> DataFrame:
                     "identity_rows"))
 
 
-def join_current(df: DataFrame, identities: DataFrame, on: str = "student_id",
-                 width: int = 30) -> DataFrame:
-    """Add external_id and student_name from the chosen current identity; rows without one drop."""
-    return df.join(chosen_identity(identities, width).drop("identity_rows"), on, "inner")
-
-
 def asof_keys(left: DataFrame, right: DataFrame, by: str, left_on: str, right_on: str,
               out: str = "asof_key") -> DataFrame:
     """For each distinct (by, left_on), the greatest right_on <= left_on with the same ``by``.
@@ -112,13 +106,30 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_on: str, right_on
 
     Rows of ``right`` tied on that right_on all match. With ``how='inner'`` left
     rows without a match drop; with ``'left'`` they stay with NULL right columns.
-    Both joins are equi-joins.
+    The left rows travel through the sort with the right side's distinct keys, so
+    ``left`` is computed once.
     """
-    keys = asof_keys(left, right, by, left_on, right_on, out=right_on)
-    matched = left.join(keys, [by, left_on], "left" if how == "left" else "inner")
+    row = F.struct(*left.columns)
+    lefts = left.select(F.col(by).alias("_by"), F.col(left_on).alias("_k"), F.lit(1).alias("_side"), row.alias("_row"))
+    if how == "inner":
+        lefts = lefts.filter(F.col("_by").isNotNull() & F.col("_k").isNotNull())
+    keys = (right.select(F.col(by).alias("_by"), F.col(right_on).alias("_k"))
+            .filter(F.col("_by").isNotNull() & F.col("_k").isNotNull()).distinct().withColumn("_side", F.lit(0)))
+    so_far = (Window.partitionBy("_by").orderBy("_k", "_side")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    in_force = F.max(F.when(F.col("_side") == 0, F.col("_k"))).over(so_far)
+    matched = (lefts.unionByName(keys, allowMissingColumns=True).withColumn(right_on, in_force)
+               .filter(F.col("_side") == 1).select("_row.*", right_on))
     return matched.join(right, [by, right_on], how)
 
 
+def level_rows(levels: DataFrame) -> DataFrame:
+    """Distinct level rows with a student and a term; level_rows counts their stored copies."""
+    return (levels.filter(F.col("student_id").isNotNull() & F.col("effective_term").isNotNull())
+            .groupBy("student_id", "effective_term", "level_code")
+            .agg(F.count(F.lit(1)).alias("level_rows")))
+
+
 def level_as_of(pairs: DataFrame, levels: DataFrame, student: str = "student_id",
                 term: str = "term_code") -> DataFrame:
     """Level rows in force at each (student, term): the greatest effective_term <= term.
@@ -127,12 +138,8 @@ def level_as_of(pairs: DataFrame, levels: DataFrame, student: str = "student_id"
     kept, with level_rows = stored copies of that level row. Pairs with no level
     in force are absent.
     """
-    counted = (levels.filter(F.col("student_id").isNotNull() & F.col("effective_term").isNotNull())
-               .groupBy("student_id", "effective_term", "level_code")
-               .agg(F.count(F.lit(1)).alias("level_rows")))
-    keys = pairs.select(student, term).distinct()
-    return asof_join(keys.withColumnRenamed(student, "student_id"), counted,
-                     by="student_id", left_on=term, right_on="effective_term")
+    keys = pairs.select(F.col(student).alias("student_id"), term).distinct()
+    return asof_join(keys, level_rows(levels), by="student_id", left_on=term, right_on="effective_term")
 
 
 def validity_ranges(levels: DataFrame) -> DataFrame:
@@ -153,21 +160,3 @@ def validity_ranges(levels: DataFrame) -> DataFrame:
 def versions_per_key(df: DataFrame, keys: Sequence[str], row_cols: Sequence[str]) -> DataFrame:
     """Number of distinct rows (over ``row_cols``) per key, NULLs included in a row."""
     return df.groupBy(*keys).agg(F.count_distinct(F.struct(*row_cols)).alias("versions"))
-
-
-def join_versions(df: DataFrame, versions: DataFrame, on: Sequence[str],
-                  row_cols: Sequence[str] = ("seq_no", "effective_date", "activity_ts")) -> DataFrame:
-    """Attach how many distinct version rows each key of ``df`` has in ``versions``.
-
-    The fan-out join of every candidate to every version row is pre-aggregated to
-    one count per key; only keys present in ``df`` are counted.
-    """
-    wanted = versions.join(df.select(*on).distinct(), list(on), "left_semi")
-    return df.join(versions_per_key(wanted, on, row_cols), list(on), "inner")
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond

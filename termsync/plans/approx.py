@@ -1,25 +1,29 @@
 """Approximate dashboard figures: sketches merged across tasks, never exact sets.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles use
-``percentile_approx``; both aggregate partially on every task and merge small
+Distinct counts use HyperLogLog sketches, which count small groups almost exactly, and
+quantiles use ``percentile_approx``; both aggregate partially on every task and merge small
 sketches, so a popular user or term never ships its rows to one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches (1%, so 5% is five deviations).
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketches, as a power of two: a standard error of 0.8%.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_estimate(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_BITS)))
+
+
 def approx_students_missing_per_term(missing: DataFrame) -> DataFrame:
     """Estimated distinct students per term with a missing withdrawal value."""
     return missing.groupBy("term_code").agg(
-        F.approx_count_distinct("student_id", DISTINCT_RSD).cast("bigint").alias("students"))
+        distinct_estimate("student_id").alias("students"))
 
 
 def withdrawal_lags(withdrawals: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def approx_students_per_user(comments: DataFrame) -> DataFrame:
     """Per user and year: exact rows and estimated distinct students."""
     return comments.groupBy("user_id", F.year("activity_ts").alias("year")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("student_id", DISTINCT_RSD).cast("bigint").alias("students"))
+        distinct_estimate("student_id").alias("students"))
 
 
 def sample_rows(df: DataFrame, key: list[str], fraction: float = 0.01, seed: int = 17) -> DataFrame:

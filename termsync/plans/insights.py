@@ -11,17 +11,13 @@ from pyspark.sql import functions as F
 
 from termsync.functions.text import cleaned_is_date, comment_kind, display_name, withdrawal_comment
 from termsync.operators.changes import expand_to_group, insert_missing
-from termsync.operators.history import (asof_keys, chosen_identity, filter_current, level_as_of,
-                                        versions_per_key)
+from termsync.operators.history import (asof_join, asof_keys, chosen_identity, filter_current, level_as_of,
+                                        level_rows, versions_per_key)
 from termsync.plans.sync import KEY, SyncPlan, stamped_inserts
 
 FOUR = ["student_id", "level_code", "term_code", "comment_text"]
 
 
-def _pair_flag(df: DataFrame, name: str) -> DataFrame:
-    return df.select(*KEY).distinct().withColumn(name, F.lit(True))
-
-
 def comments_in_stale_groups(plan: SyncPlan) -> DataFrame:
     """Every comment row (any level or text) of a (student, term) holding a stale value."""
     return expand_to_group(plan.stale, plan.tables.comments, KEY)
@@ -29,43 +25,43 @@ def comments_in_stale_groups(plan: SyncPlan) -> DataFrame:
 
 def insert_attempt_counts(plan: SyncPlan) -> DataFrame:
     """Missing values after the deletes with the number of distinct withdrawal rows of their pair."""
-    w = plan.tables.withdrawals.join(plan.missing.select(*KEY).distinct(), KEY, "left_semi")
-    counts = versions_per_key(w, KEY, ["seq_no", "effective_date", "activity_ts"])
+    counts = versions_per_key(plan.tables.scoped("withdrawals", "term_code", plan.config.cutoff), KEY,
+                              ["seq_no", "effective_date", "activity_ts"])
     return plan.missing.join(counts, KEY, "inner").select("student_id", "term_code", "date_text", "versions")
 
 
-def level_as_of_term(plan: SyncPlan) -> DataFrame:
+def level_as_of_term(desired: DataFrame, levels: DataFrame) -> DataFrame:
     """Level rows in force at each desired (student, term), ties kept, with stored copies."""
-    return level_as_of(plan.desired, plan.tables.levels).select(
+    return level_as_of(desired, levels).select(
         "student_id", "term_code", "effective_term", "level_code", "level_rows")
 
 
+def pair_status(plan: SyncPlan) -> DataFrame:
+    """Per (student, term) in scope: value counts of both sides and whether any is missing or stale."""
+    d, o = F.col("in_desired"), F.col("in_observed")
+    return plan.state.groupBy(*KEY).agg(
+        F.count_if(d).alias("desired_values"), F.count_if(o).alias("observed_values"),
+        F.max(d & ~o).alias("is_missing"), F.max(o & ~d).alias("is_stale"))
+
+
 def term_sync_summary(plan: SyncPlan) -> DataFrame:
     """Per term in scope: desired, in-sync, missing and stale (student, term) pairs."""
-    pairs = (plan.desired.select(*KEY).unionByName(plan.observed.select(*KEY)).distinct()
-             .join(_pair_flag(plan.desired, "_desired"), KEY, "left")
-             .join(_pair_flag(plan.missing_before_deletes, "_missing"), KEY, "left")
-             .join(_pair_flag(plan.stale, "_stale"), KEY, "left"))
-    return pairs.groupBy("term_code").agg(
-        F.count_if(F.col("_desired").isNotNull()).cast("bigint").alias("desired"),
-        F.count_if(F.col("_desired").isNotNull() & F.col("_missing").isNull()).cast("bigint").alias("in_sync"),
-        F.count_if(F.col("_missing").isNotNull()).cast("bigint").alias("missing"),
-        F.count_if(F.col("_stale").isNotNull()).cast("bigint").alias("stale"))
+    desired = F.col("desired_values") > 0
+    return pair_status(plan).groupBy("term_code").agg(
+        F.count_if(desired).alias("desired"), F.count_if(desired & ~F.col("is_missing")).alias("in_sync"),
+        F.count_if("is_missing").alias("missing"), F.count_if("is_stale").alias("stale"))
+
+
+def _which():
+    """Why a pair needs a change: both, missing or stale."""
+    m, s = F.col("is_missing"), F.col("is_stale")
+    return F.when(m & s, "both").when(m, "missing").when(s, "stale")
 
 
 def student_term_sync_status(plan: SyncPlan) -> DataFrame:
     """One row per (student, term) in scope: in_sync, missing, stale or both, with value counts."""
-    desired = plan.desired.groupBy(*KEY).agg(F.count(F.lit(1)).alias("desired_values"))
-    observed = plan.observed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("observed_values"))
-    status = (desired.join(observed, KEY, "full")
-              .join(_pair_flag(plan.missing_before_deletes, "_missing"), KEY, "left")
-              .join(_pair_flag(plan.stale, "_stale"), KEY, "left"))
-    m, s = F.col("_missing").isNotNull(), F.col("_stale").isNotNull()
-    return status.select(
-        *KEY,
-        F.when(m & s, "both").when(m, "missing").when(s, "stale").otherwise("in_sync").alias("status"),
-        F.coalesce(F.col("desired_values"), F.lit(0)).cast("bigint").alias("desired_values"),
-        F.coalesce(F.col("observed_values"), F.lit(0)).cast("bigint").alias("observed_values"))
+    return pair_status(plan).select(*KEY, _which().otherwise("in_sync").alias("status"),
+                                    "desired_values", "observed_values")
 
 
 def comment_format_audit(comments: DataFrame, cutoff: str, prefix: str) -> DataFrame:
@@ -97,15 +93,11 @@ def null_comment_churn_groups(plan: SyncPlan) -> DataFrame:
 
 def skipped_without_identity(plan: SyncPlan) -> DataFrame:
     """Pairs needing a change whose student has no current identity row."""
-    stale = _pair_flag(plan.stale, "_stale")
-    missing = _pair_flag(plan.missing_before_deletes, "_missing")
-    pairs = (stale.join(missing, KEY, "full")
+    pairs = (pair_status(plan).filter(F.col("is_missing") | F.col("is_stale"))
              .join(plan.identity.select("student_id"), "student_id", "left_anti"))
     anyone = plan.tables.identities.select("student_id").distinct().withColumn("_any", F.lit(True))
-    s, m = F.col("_stale").isNotNull(), F.col("_missing").isNotNull()
     return pairs.join(anyone, "student_id", "left").select(
-        *KEY, F.when(s & m, "both").when(s, "stale").otherwise("missing").alias("reason"),
-        F.col("_any").isNotNull().alias("has_any_identity"))
+        *KEY, _which().alias("reason"), F.col("_any").isNotNull().alias("has_any_identity"))
 
 
 def withdrawals_without_level(plan: SyncPlan) -> DataFrame:
@@ -169,8 +161,7 @@ def student_display_names(identities: DataFrame, width: int = 30) -> DataFrame:
 def merge_candidates(plan: SyncPlan) -> DataFrame:
     """Insert candidates from the original comments (no delete phase), NULL levels left out."""
     with_id = plan.missing_before_deletes.join(chosen_identity(plan.tables.identities), "student_id", "inner")
-    levels = level_as_of(with_id.select(*KEY), plan.tables.levels)
-    return (with_id.join(levels, KEY, "inner")
+    return (asof_join(with_id, level_rows(plan.tables.levels), "student_id", "term_code", "effective_term")
             .filter(F.col("level_code").isNotNull())
             .select("student_id", "level_code", "term_code",
                     withdrawal_comment(F.col("date_text"), plan.config.prefix).alias("comment_text")))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from termsync.functions.text import stamp_user
 from termsync.operators.changes import control_totals
-from termsync.operators.sizing import broadcast_if_small
 from termsync.plans.config import SyncConfig
 from termsync.plans.report import render_report
 from termsync.plans.sync import apply_changes, reconcile
@@ -41,7 +40,7 @@ def resolve_run_params(params: DataFrame, defs: DataFrame, job: str = "WDCSYNC",
     runs = params.filter(F.col("job") == job).select("run_id").distinct()
     wanted = defs.filter((F.col("job") == job) & (F.col("param_no") == param_no)).select("job", "param_no")
     cand = (params.filter((F.col("job") == job) & (F.col("param_no") == param_no))
-            .join(broadcast_if_small(wanted), ["job", "param_no"], "inner"))
+            .join(wanted, ["job", "param_no"], "inner"))
     trimmed = F.trim(F.col("param_value"))
     per_run = cand.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -78,7 +77,7 @@ class RunResult:
 
 
 def record_run(plan, outputs: RunOutputs, run_id: int, job: str, started: datetime,
-               ended: datetime | None, base_version: int | None, debug: bool = False) -> dict:
+               ended: datetime | None, base_version: int | None) -> dict:
     """Compute the plan once, write its change log, rejects, totals and report, commit them.
 
     The heavy plan runs in one job (its change log and rejects are written
@@ -95,7 +94,7 @@ def record_run(plan, outputs: RunOutputs, run_id: int, job: str, started: dateti
     totals_df = control_totals(changes, rejects)
     outputs.write_totals(attempt, totals_df)
     totals = outputs.spark.read.parquet(f"{attempt}/totals").first().asDict()
-    lines = render_report(changes, rejects, totals, job, run_id, started, ended or datetime.now(), debug)
+    lines = render_report(changes, rejects, totals, job, run_id, started, ended or datetime.now())
     outputs.write_report(attempt, lines)
     outputs.commit(run_id, attempt, base_version)
     return totals
@@ -104,13 +103,12 @@ def record_run(plan, outputs: RunOutputs, run_id: int, job: str, started: dateti
 def run_sync(tables: SyncTables, outputs: RunOutputs, run_id: int, mode: str,
              config: SyncConfig | None = None, store: VersionStore | None = None,
              user: str | None = None, run_ts: datetime | None = None,
-             ended: datetime | None = None, debug: bool = False) -> RunResult:
+             ended: datetime | None = None) -> RunResult:
     """One sync run in audit ('A') or update ('U') mode.
 
     In update mode the comment table is the store's current version, and a run
-    that already published returns without writing. A rerun of an interrupted
-    update run reuses its recorded outputs when they were computed from the same
-    version, so its change log and totals are recorded once.
+    that already published returns without writing. Any other rerun is computed
+    again from the inputs as they are now, and its outputs replace the earlier ones.
     """
     config = config or SyncConfig()
     if mode not in MODES:
@@ -122,23 +120,18 @@ def run_sync(tables: SyncTables, outputs: RunOutputs, run_id: int, mode: str,
     if mode == "U":
         if store is None:
             raise ValueError("an update run needs a version store")
-        done = store.published_by(run_id)
+        done = store.published_by(run_id, outputs.writer)
         if done is not None:
             totals = outputs.totals(run_id).first().asDict()
             return RunResult(run_id, mode, totals, True, done)
         base = store.current()
         tables = tables.replace(comments=store.read(base), raw_comments=store.read_raw(base))
-    previous = outputs.latest(run_id)
-    base_version = base["version"] if base is not None else None
-    if mode == "U" and previous is not None and previous["base_version"] == base_version:
-        totals = outputs.totals(run_id).first().asDict()
-    else:
-        totals = record_run(reconcile(tables, config), outputs, run_id, config.job, run_ts, ended,
-                            base_version, debug)
+    totals = record_run(reconcile(tables, config), outputs, run_id, config.job, run_ts, ended,
+                        base["version"] if base is not None else None)
     if mode == "A" or totals["processed"] == 0:
         return RunResult(run_id, mode, totals, False, store.current() if store else None)
     new_table = apply_changes(tables.comments, outputs.changes(run_id), user, run_ts)
-    entry = store.publish(new_table, run_id)
+    entry = store.publish(new_table, run_id, outputs.writer)
     return RunResult(run_id, mode, totals, True, entry)
 
 

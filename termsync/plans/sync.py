@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from termsync.functions.text import clean_comment, date_text, stamp_user, withdrawal_comment
 from termsync.operators.changes import change_log, control_totals, delete_groups, split_rejects
-from termsync.operators.history import (chosen_identity, filter_from_cutoff, latest_per_key,
-                                        level_as_of, versions_per_key)
+from termsync.operators.history import (asof_join, chosen_identity, filter_from_cutoff, latest_per_key,
+                                        level_rows, versions_per_key)
 from termsync.plans.config import SyncConfig
 from termsync.session import new_work_dir
 from termsync.sources.tables import SyncTables
@@ -113,31 +113,36 @@ class SyncPlan:
         return chosen_identity(self.tables.identities, self.config.name_width)
 
     @cached_property
-    def pair_state(self) -> DataFrame:
-        """``state`` with in_delete: the (student, term) holds a stale value and the student a current identity."""
-        # The stale pairs come from a partial aggregate and are joined back, not from
-        # a window over (student, term): a pair holding very many distinct values
-        # then stays splittable by adaptive skew handling instead of filling one task.
-        stale_pairs = (self.state.filter(F.col("in_observed") & ~F.col("in_desired"))
-                       .select(*KEY).distinct().withColumn("_stale_pair", F.lit(True)))
-        ids = self.identity.select("student_id", F.lit(True).alias("_has_id"))
-        return (self.state.join(stale_pairs, KEY, "left")
-                .join(ids, "student_id", "left")
-                .withColumn("in_delete", F.col("_stale_pair").isNotNull() & F.col("_has_id").isNotNull())
-                .drop("_stale_pair", "_has_id"))
+    def pairs(self) -> DataFrame:
+        """One row per (student, term) in scope with what its changes depend on.
+
+        is_stale: some comment value is not desired. raw_null: some comment is NULL.
+        wanted: the desired values (in practice one) and whether a comment shows each.
+        The chosen identity's columns are NULL for students without a current identity.
+        """
+        d, o = F.col("in_desired"), F.col("in_observed")
+        grouped = self.state.groupBy(*KEY).agg(
+            F.max(o & ~d).alias("is_stale"), F.max("raw_null").alias("raw_null"),
+            F.collect_list(F.when(d, F.struct(F.col("value").alias("date_text"), o.alias("shown")))).alias("wanted"))
+        return grouped.join(self.identity, "student_id", "left")
 
     @cached_property
     def delete_pairs(self) -> DataFrame:
         """Stale (student, term) pairs of students with a current identity, with their names."""
-        pairs = self.pair_state.filter("in_delete").select(*KEY).distinct()
-        return pairs.join(self.identity.drop("identity_rows"), "student_id", "inner")
+        return self.pairs.filter(F.col("is_stale") & F.col("identity_rows").isNotNull()).select(
+            *KEY, "external_id", "student_name")
 
     @cached_property
     def deletes(self) -> DataFrame:
-        """Distinct comment rows to delete, with the student's external id and name."""
-        rows = (self.tables.comments.select("student_id", "level_code", "term_code", "comment_text")
-                .filter(F.col("comment_text").isNotNull()))
-        return rows.join(self.delete_pairs, KEY, "inner").select(*CHANGE_COLS).distinct()
+        """Distinct comment rows to delete, with the student's external id and name.
+
+        Copies go before the join: each pair occurs once in ``delete_pairs``, so the
+        join makes no new ones and Spark may split a pair with very many comments.
+        """
+        rows = (self.tables.scoped("comments", "term_code", self.config.cutoff)
+                .select("student_id", "level_code", "term_code", "comment_text")
+                .filter(F.col("comment_text").isNotNull()).distinct())
+        return rows.join(self.delete_pairs, KEY, "inner").select(*CHANGE_COLS)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -145,25 +150,29 @@ class SyncPlan:
         return delete_groups(self.tables.comments, self.delete_pairs, KEY, "comment_text")
 
     @cached_property
-    def missing(self) -> DataFrame:
-        """Desired values the comments no longer show once the deletes are applied.
+    def missing_rows(self) -> DataFrame:
+        """Desired values the comments no longer show once the deletes are applied, with identity columns.
 
         Outside a delete pair the comments stay, so a value is missing when no
         comment shows it. Inside one only NULL comments stay, so every desired
         value is missing except a NULL date next to a NULL comment.
         """
-        d, o, n, v = F.col("in_desired"), F.col("in_observed"), F.col("raw_null"), F.col("value")
-        gone = F.col("in_delete")
-        cond = d & ((~gone & ~o) | (gone & ~(v.isNull() & n)))
-        return self.pair_state.filter(cond).select("student_id", "term_code", v.alias("date_text"))
+        gone = F.col("is_stale") & F.col("identity_rows").isNotNull()
+        value = F.col("want.date_text")
+        absent = F.when(gone, ~(value.isNull() & F.col("raw_null"))).otherwise(~F.col("want.shown"))
+        return self.pairs.withColumn("want", F.explode("wanted")).filter(absent).select(
+            *KEY, value.alias("date_text"), "external_id", "student_name", "identity_rows")
+
+    @cached_property
+    def missing(self) -> DataFrame:
+        return self.missing_rows.select(*KEY, "date_text")
 
     @cached_property
     def candidates(self) -> DataFrame:
         """Missing values with identity and every level row in force at the term (NULL levels kept)."""
-        with_id = self.missing.join(self.identity, "student_id", "inner")
-        levels = level_as_of(with_id.select(*KEY), self.tables.levels)
-        return (with_id.join(levels, KEY, "inner")
-                .withColumn("comment_text", withdrawal_comment(F.col("date_text"), self.config.prefix)))
+        with_id = self.missing_rows.filter(F.col("identity_rows").isNotNull())
+        return asof_join(with_id, level_rows(self.tables.levels), "student_id", "term_code", "effective_term").withColumn(
+            "comment_text", withdrawal_comment(F.col("date_text"), self.config.prefix))
 
     @cached_property
     def checked(self) -> tuple[DataFrame, DataFrame]:
@@ -179,9 +188,8 @@ class SyncPlan:
     def rejects(self) -> DataFrame:
         """Insert candidates breaking a write rule, with the writes each would have attempted."""
         bad = self.checked[1]
-        versions = versions_per_key(
-            self.tables.withdrawals.join(bad.select(*KEY).distinct(), KEY, "left_semi"),
-            KEY, ["seq_no", "effective_date", "activity_ts"])
+        versions = versions_per_key(self.tables.scoped("withdrawals", "term_code", self.config.cutoff),
+                                    KEY, ["seq_no", "effective_date", "activity_ts"])
         return (bad.join(versions, KEY, "inner")
                 .select(F.lit("Insert").alias("action"), *CHANGE_COLS, "error",
                         (F.col("versions") * F.col("identity_rows") * F.col("level_rows"))
@@ -200,14 +208,13 @@ class SyncPlan:
         """This plan with shared intermediates written once to the shared work folder.
 
         ``names`` are plan properties, written in the order given (default: the
-        chosen identities, the per-value diff state with its delete flags, and the
-        insert candidates, which feed the deletes, missing values, inserts and
-        rejects). Each is written as Parquet under ``spark.checkpoint.dir`` and read
+        (student, term) pairs with their diff and the insert candidates, which feed
+        the deletes, inserts and rejects). Each is written as Parquet under ``spark.checkpoint.dir`` and read
         back, so it is computed once instead of once per output that uses it, and a
         lost executor costs a re-read of that table rather than a recomputation from
         the raw inputs.
         """
-        names = names or ("identity", "pair_state", "candidates")
+        names = names or ("pairs", "candidates")
         spark = self.tables.comments.sparkSession
         work = new_work_dir(spark, "plan")
         plan = SyncPlan(self.tables, self.config)
@@ -215,8 +222,6 @@ class SyncPlan:
             path = f"{work}/{name}"
             getattr(plan, name).write.parquet(path)
             plan.__dict__[name] = spark.read.parquet(path)
-            if name == "pair_state" and "state" not in names:
-                plan.__dict__["state"] = plan.pair_state.drop("in_delete")
         return plan
 
     def records(self) -> DataFrame:

@@ -1,9 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the sync job's queries return.
 
-The SQL reads the raw tables by name and is written independently of the Spark
-plan: correlated MAX subqueries for latest versions and as-of levels, EXCEPT for
-the diffs, and a four-column NOT EXISTS for the delete. Tests compare each query
-with its SQL.
+The SQL reads the raw tables by name and takes other ways than the Spark plan: ranks
+for latest versions and levels in force, and value lists per student and term for the
+differences. Tests compare each query with its SQL.
 """
 
 from __future__ import annotations
@@ -40,15 +39,18 @@ l AS (
   FROM levels),
 desired AS (
   SELECT DISTINCT student_id, term_code, strftime(effective_date, '%d-%b-%Y') AS date_text
-  FROM w
-  WHERE term_code >= '{cutoff}'
-    AND seq_no = (SELECT max(w2.seq_no) FROM w w2
-                  WHERE w2.student_id = w.student_id AND w2.term_code = w.term_code)),
-observed AS (
-  SELECT DISTINCT student_id, term_code,
+  FROM w WHERE term_code >= '{cutoff}'
+  QUALIFY dense_rank() OVER (PARTITION BY student_id, term_code ORDER BY seq_no DESC) = 1),
+shown AS (
+  SELECT student_id, term_code, level_code, comment_text,
          nullif(trim(replace(comment_text, 'Withdrawal Date ', ''), ' '), '') AS value
   FROM c WHERE term_code >= '{cutoff}'),
-stale AS (SELECT * FROM observed EXCEPT SELECT * FROM desired),
+observed AS (SELECT DISTINCT student_id, term_code, value FROM shown),
+wanted AS (
+  SELECT student_id, term_code, list(coalesce(date_text, '')) AS dates FROM desired GROUP BY ALL),
+stale AS (
+  SELECT o.* FROM observed o LEFT JOIN wanted USING (student_id, term_code)
+  WHERE NOT coalesce(list_contains(dates, coalesce(o.value, '')), false)),
 ident AS (
   SELECT student_id, external_id, {NAME_SQL} AS student_name
   FROM i WHERE change_ind IS NULL),
@@ -57,32 +59,29 @@ best AS (
     SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY student_name, external_id) AS rn,
            count(*) OVER (PARTITION BY student_id) AS identity_rows
     FROM ident) WHERE rn = 1),
+struck AS (
+  SELECT DISTINCT student_id, term_code, external_id, student_name
+  FROM stale JOIN best USING (student_id)),
 deletes AS (
-  SELECT DISTINCT c.student_id, b.external_id, b.student_name, c.level_code, c.term_code, c.comment_text
-  FROM c
-  JOIN (SELECT DISTINCT student_id, term_code FROM stale) s
-    ON s.student_id = c.student_id AND s.term_code = c.term_code
-  JOIN best b ON b.student_id = c.student_id
-  WHERE c.comment_text IS NOT NULL),
+  SELECT DISTINCT student_id, external_id, student_name, level_code, term_code, comment_text
+  FROM shown JOIN struck USING (student_id, term_code)
+  WHERE comment_text IS NOT NULL),
 kept AS (
-  SELECT * FROM c WHERE NOT EXISTS (
-    SELECT 1 FROM deletes d
-    WHERE d.student_id = c.student_id AND d.level_code = c.level_code
-      AND d.term_code = c.term_code AND d.comment_text = c.comment_text)),
+  SELECT c.* FROM c LEFT JOIN struck USING (student_id, term_code)
+  WHERE struck.student_id IS NULL OR c.comment_text IS NULL),
+left_over AS (
+  SELECT student_id, term_code,
+         list(coalesce(nullif(trim(replace(comment_text, 'Withdrawal Date ', ''), ' '), ''), '')) AS vals
+  FROM kept GROUP BY ALL),
 missing AS (
-  SELECT * FROM desired
-  EXCEPT
-  SELECT DISTINCT student_id, term_code,
-         nullif(trim(replace(comment_text, 'Withdrawal Date ', ''), ' '), '')
-  FROM kept WHERE term_code >= '{cutoff}'),
+  SELECT d.* FROM desired d LEFT JOIN left_over USING (student_id, term_code)
+  WHERE NOT coalesce(list_contains(vals, coalesce(d.date_text, '')), false)),
 cand AS (
   SELECT m.student_id, m.term_code, m.date_text, b.external_id, b.student_name, b.identity_rows,
-         l.effective_term, l.level_code, 'Withdrawal Date ' || coalesce(m.date_text, '') AS comment_text
-  FROM missing m
-  JOIN best b ON b.student_id = m.student_id
-  JOIN l ON l.student_id = m.student_id
-        AND l.effective_term = (SELECT max(l2.effective_term) FROM l l2
-                                WHERE l2.student_id = m.student_id AND l2.effective_term <= m.term_code)),
+         l.effective_term, l.level_code, concat('Withdrawal Date ', m.date_text) AS comment_text
+  FROM missing m JOIN best b USING (student_id) JOIN l USING (student_id)
+  WHERE l.effective_term <= m.term_code
+  QUALIFY dense_rank() OVER (PARTITION BY m.student_id, m.term_code ORDER BY l.effective_term DESC) = 1),
 inserts AS (
   SELECT DISTINCT student_id, external_id, student_name, level_code, term_code, comment_text
   FROM cand WHERE level_code IS NOT NULL),
@@ -104,7 +103,10 @@ changes AS (
 DESIRED_WITHDRAWAL_COMMENTS_SQL = sync_ctes() + "SELECT * FROM desired"
 OBSERVED_WITHDRAWAL_COMMENTS_SQL = sync_ctes() + "SELECT * FROM observed"
 STALE_WITHDRAWAL_COMMENTS_SQL = sync_ctes() + "SELECT * FROM stale"
-MISSING_WITHDRAWAL_COMMENTS_SQL = sync_ctes() + "SELECT * FROM desired EXCEPT SELECT * FROM observed"
+MISSING_WITHDRAWAL_COMMENTS_SQL = sync_ctes() + """
+SELECT d.* FROM desired d LEFT JOIN observed o
+  ON o.student_id = d.student_id AND o.term_code = d.term_code AND o.value IS NOT DISTINCT FROM d.date_text
+WHERE o.student_id IS NULL"""
 PLAN_DELETES_SQL = sync_ctes() + "SELECT * FROM deletes"
 PLAN_INSERTS_SQL = sync_ctes() + "SELECT * FROM inserts"
 RECONCILE_REJECTS_SQL = sync_ctes() + "SELECT * FROM rejects"

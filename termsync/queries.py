@@ -20,8 +20,9 @@ from termsync.operators.history import validity_ranges
 from termsync.operators.ordering import change_order, number_rows
 from termsync.plans import approx, insights, quality
 from termsync.plans.config import SyncConfig
-from termsync.plans.runs import (resolve_run_params, run_job, run_sync, runs_until_stable as repeat_runs)
-from termsync.plans.sync import KEY, LOG_COLS, latest_withdrawals, reconcile, stamped_inserts
+from termsync.plans.runs import (RunModeError, resolve_run_params, run_job, run_sync, runs_until_stable as repeat_runs)
+from termsync.plans.sync import (KEY, LOG_COLS, desired_state, latest_withdrawals, observed_state, reconcile,
+                                 stamped_inserts)
 from termsync.session import new_work_dir
 from termsync.sources import tables as T
 from termsync.sources.store import RunOutputs, VersionStore
@@ -54,12 +55,14 @@ def _modes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pick_run(spark: SparkSession, root: str, mode: str | None = None) -> int:
-    """The latest usable run of the sync job (with the given mode), or 0 if there is none."""
+    """The latest usable run of the sync job (with the given mode); RunModeError if there is none."""
     ok = _modes(spark, root).filter(F.col("status") == "ok")
     if mode is not None:
         ok = ok.filter(F.col("mode") == mode)
     row = ok.agg(F.max("run_id").alias("r")).first()
-    return int(row["r"]) if row["r"] is not None else 0
+    if row["r"] is None:
+        raise RunModeError(f"no run of {CONFIG.job} has a usable run mode" + (f" {mode}" if mode else ""))
+    return int(row["r"])
 
 
 def open_stores(spark: SparkSession, root: str, label: str) -> tuple[VersionStore, RunOutputs]:
@@ -164,11 +167,12 @@ def latest_withdrawal_per_term(spark: SparkSession, root: str) -> DataFrame:
 
 
 def desired_withdrawal_comments(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).desired
+    return desired_state(T.read_scoped(spark, root, "withdrawals", "term_code", CONFIG.cutoff), CONFIG.cutoff)
 
 
 def observed_withdrawal_comments(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).observed
+    return observed_state(T.read_scoped(spark, root, "comments", "term_code", CONFIG.cutoff), CONFIG.prefix,
+                          CONFIG.cutoff)
 
 
 def missing_withdrawal_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +192,7 @@ def student_display_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def level_as_of_term(spark: SparkSession, root: str) -> DataFrame:
-    return insights.level_as_of_term(_plan(spark, root))
+    return insights.level_as_of_term(desired_withdrawal_comments(spark, root), T.read_table(spark, root, "levels"))
 
 
 def comments_in_stale_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +278,7 @@ def render_run_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ordered_change_log(spark: SparkSession, root: str) -> DataFrame:
-    changes = _pinned_plan(spark, root, "identity", "pair_state").changes
+    changes = _pinned_plan(spark, root, "pairs").changes
     return number_rows(changes, change_order()).select("line_no", *LOG_COLS)
 
 
@@ -340,18 +344,18 @@ def merge_inserts_without_deletes(spark: SparkSession, root: str) -> DataFrame:
     plan = _pinned_plan(spark, root, "state")
     merged, inserted = insights.merge_inserts_without_deletes(plan, stamp_user(RUN_USER), RUN_TS)
     if inserted.limit(1).count() > 0:
-        store.publish(merged, run_id=pick_run(spark, root, "U"))
+        store.publish(merged, pick_run(spark, root, "U"), writer="insert-repair")
     return store.read()
 
 
 # Explanations ----------------------------------------------------------------------------
 
 def term_sync_summary(spark: SparkSession, root: str) -> DataFrame:
-    return insights.term_sync_summary(_pinned_plan(spark, root, "state"))
+    return insights.term_sync_summary(_plan(spark, root))
 
 
 def student_term_sync_status(spark: SparkSession, root: str) -> DataFrame:
-    return insights.student_term_sync_status(_pinned_plan(spark, root, "state"))
+    return insights.student_term_sync_status(_plan(spark, root))
 
 
 def comment_format_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -4,12 +4,17 @@ Parquet has no DELETE or MERGE, and overwriting a path that the plan is reading
 destroys it. So every result goes to a new folder, and a small append-only commit
 log names the folders that are complete. A folder is current only once its commit
 row is in the log; a write that stops half way leaves an uncommitted folder that
-readers never see. Nothing is ever overwritten or removed. One writer is assumed.
+readers never see. Nothing is ever overwritten or removed.
+
+Several writers may share a store, one at a time: nightly runs, repairs and streams. Each
+numbers its own runs or batches, so a version belongs to a writer and a number, never to a
+number alone.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -23,12 +28,14 @@ from termsync.sources.tables import COMMENTS, scan_table
 VERSION_LOG = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
+    T.StructField("writer", T.StringType()),
     T.StructField("run_id", T.LongType()),
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.StringType()),
 ])
 
 RUN_LOG = T.StructType([
+    T.StructField("writer", T.StringType()),
     T.StructField("run_id", T.LongType()),
     T.StructField("path", T.StringType()),
     T.StructField("base_version", T.LongType()),
@@ -60,12 +67,27 @@ def _now() -> str:
     return datetime.now(timezone.utc).isoformat()
 
 
-def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> list[Row]:
-    """All commit rows of a log (a handful of small JSON files), or [] if none yet."""
+JOB_WRITER = "run"
+
+
+def read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path doesn't exist yet; any other failure is raised."""
     try:
-        return spark.read.schema(schema).json(path).collect()
-    except AnalysisException:
-        return []
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _last(spark: SparkSession, path: str, schema: T.StructType, order: str, **equal) -> Row | None:
+    """The commit row with the greatest ``order`` among those with the given values, if any."""
+    log = read_if_there(lambda: spark.read.schema(schema).json(path))
+    if log is None:
+        return None
+    for name, value in equal.items():
+        log = log.filter(F.col(name) == F.lit(value))
+    return log.orderBy(F.desc(order)).first()
 
 
 def _append_log(spark: SparkSession, path: str, schema: T.StructType, row: tuple) -> None:
@@ -84,17 +106,13 @@ class VersionStore:
     def log_path(self) -> str:
         return f"{self.root}/_versions"
 
-    def entries(self) -> list[Row]:
-        return sorted(_read_log(self.spark, self.log_path, VERSION_LOG), key=lambda r: r["version"])
-
     def current(self) -> Row | None:
-        entries = self.entries()
-        return entries[-1] if entries else None
+        return _last(self.spark, self.log_path, VERSION_LOG, "version")
 
     def ensure_base(self, source_path: str) -> Row:
         """Register ``source_path`` as version 0 if the store has no version yet."""
         if self.current() is None:
-            _append_log(self.spark, self.log_path, VERSION_LOG, (0, source_path, None, None, _now()))
+            _append_log(self.spark, self.log_path, VERSION_LOG, (0, source_path, None, None, None, _now()))
         return self.current()
 
     def read(self, entry: Row | None = None) -> DataFrame:
@@ -116,25 +134,22 @@ class VersionStore:
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, version: int, path: str, run_id: int | None) -> Row:
+    def commit(self, version: int, path: str, run_id: int | None, writer: str = JOB_WRITER) -> Row:
         rows = self.spark.read.parquet(path).count()
-        _append_log(self.spark, self.log_path, VERSION_LOG, (version, path, run_id, rows, _now()))
+        _append_log(self.spark, self.log_path, VERSION_LOG, (version, path, writer, run_id, rows, _now()))
         return self.current()
 
-    def published_by(self, run_id: int) -> Row | None:
-        for entry in self.entries():
-            if entry["run_id"] == run_id:
-                return entry
-        return None
+    def published_by(self, run_id: int, writer: str = JOB_WRITER) -> Row | None:
+        return _last(self.spark, self.log_path, VERSION_LOG, "version", writer=writer, run_id=run_id)
 
-    def publish(self, df: DataFrame, run_id: int) -> Row:
-        """Make ``df`` the new current version for ``run_id``; a run publishes at most once."""
-        done = self.published_by(run_id)
+    def publish(self, df: DataFrame, run_id: int, writer: str = JOB_WRITER) -> Row:
+        """Make ``df`` the new current version; each run of a writer publishes at most once."""
+        done = self.published_by(run_id, writer)
         if done is not None:
             return done
         current = self.current()
         version = (current["version"] + 1) if current is not None else 1
-        return self.commit(version, self.write_version_data(df, version), run_id)
+        return self.commit(version, self.write_version_data(df, version), run_id, writer)
 
 
 @dataclass
@@ -143,14 +158,14 @@ class RunOutputs:
 
     spark: SparkSession
     root: str
+    writer: str = JOB_WRITER
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_runs"
 
     def latest(self, run_id: int) -> Row | None:
-        entries = [r for r in _read_log(self.spark, self.log_path, RUN_LOG) if r["run_id"] == run_id]
-        return sorted(entries, key=lambda r: r["committed_at"])[-1] if entries else None
+        return _last(self.spark, self.log_path, RUN_LOG, "committed_at", writer=self.writer, run_id=run_id)
 
     def new_attempt(self, run_id: int) -> str:
         return f"{self.root}/run_id={run_id}/attempt-{uuid.uuid4().hex[:12]}"
@@ -162,14 +177,14 @@ class RunOutputs:
         totals.select(*TOTALS.fieldNames()).write.mode("errorifexists").parquet(f"{attempt}/totals")
 
     def write_report(self, attempt: str, lines: DataFrame) -> None:
-        """Report lines, trailing blanks removed, written in line order."""
-        (lines.orderBy("line_no").select(F.rtrim(F.col("line")).alias("value"))
+        """Report lines, trailing blanks removed; ``lines`` comes in line order."""
+        (lines.select(F.rtrim(F.col("line")).alias("value"))
          .write.mode("errorifexists").text(f"{attempt}/report"))
         lines.select("line_no", F.rtrim(F.col("line")).alias("line")).write.mode(
             "errorifexists").parquet(f"{attempt}/report_lines")
 
     def commit(self, run_id: int, attempt: str, base_version: int | None) -> None:
-        _append_log(self.spark, self.log_path, RUN_LOG, (run_id, attempt, base_version, _now()))
+        _append_log(self.spark, self.log_path, RUN_LOG, (self.writer, run_id, attempt, base_version, _now()))
 
     def _path(self, run_id: int) -> str:
         entry = self.latest(run_id)

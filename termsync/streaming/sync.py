@@ -2,13 +2,16 @@
 
 Each micro-batch appends its withdrawal rows to a history log, reconciles only
 the (student, term) pairs it touched (with the full history of those pairs, as
-every step of the job works within one student), records the run's outputs under
-the batch id and publishes the new comment table. The batch id is the run id, so
-a replayed batch finds its version already published and does nothing.
+every step of the job works within one student), records the run's outputs and
+publishes the new comment table. A version is known by the stream's checkpoint and
+the batch number together: a replayed batch finds its version already published and
+does nothing, while another stream, a new checkpoint or a nightly run may use the same
+number without losing anything.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -27,12 +30,18 @@ from termsync.streaming.withdrawals import W_COLS, EmissionLog
 def continuous_sync(stream: DataFrame, identities: DataFrame, levels: DataFrame, store: VersionStore,
                     outputs: RunOutputs, history: EmissionLog, checkpoint: str, user: str,
                     config: SyncConfig | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the continuous sync; ``store`` holds the comment versions it publishes."""
+    """Start the continuous sync; ``store`` holds the comment versions it publishes.
+
+    ``history`` must hold the withdrawals that earlier runs have seen, if there were any,
+    since the latest version of a withdrawal may have come with them.
+    """
     config = config or SyncConfig()
+    writer = f"stream {checkpoint}"
+    outputs = replace(outputs, writer=writer)
     stamped_user = stamp_user(user, config.user_width)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.published_by(batch_id) is not None:
+        if store.published_by(batch_id, writer) is not None:
             return
         history.write(batch.select(*W_COLS), batch_id)
         touched = batch.select(*KEY).distinct()
@@ -48,10 +57,11 @@ def continuous_sync(stream: DataFrame, identities: DataFrame, levels: DataFrame,
         totals = record_run(reconcile(narrowed, config), outputs, batch_id, config.job, run_ts,
                             None, base["version"])
         if totals["processed"] > 0:
-            store.publish(apply_changes(comments, outputs.changes(batch_id), stamped_user, run_ts), batch_id)
+            store.publish(apply_changes(comments, outputs.changes(batch_id), stamped_user, run_ts), batch_id,
+                          writer)
 
-    writer = (stream.filter(F.col("student_id").isNotNull() & F.col("term_code").isNotNull())
-              .writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
+    sink = (stream.filter(F.col("student_id").isNotNull() & F.col("term_code").isNotNull())
+            .writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        sink = sink.trigger(availableNow=True)
+    return sink.start()

@@ -15,12 +15,12 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termsync.functions.text import clean_comment, date_text
+from termsync.sources.store import read_if_there
 from termsync.sources.tables import COMMENTS, WITHDRAWALS, empty_as_null
 
 W_KEY = ["student_id", "term_code", "seq_no"]
@@ -53,10 +53,8 @@ class EmissionLog:
             f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     def rows(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path).drop("attempt")
-        except AnalysisException:
-            return None
+        found = read_if_there(lambda: self.spark.read.parquet(self.path))
+        return None if found is None else found.drop("attempt")
 
     def current(self, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Per key, the distinct rows of the latest batch that emitted the key."""

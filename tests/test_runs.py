@@ -114,3 +114,25 @@ def test_rewriting_run_outputs_replaces_them(spark):
     assert outputs.changes(12).count() == 1
     lines = [r["line"] for r in outputs.report_lines(12).orderBy("line_no").collect()]
     assert all(line == line.rstrip() for line in lines)
+
+
+def test_rerun_without_changes_sees_new_withdrawals(spark):
+    t, store, outputs = setup(spark, [GOOD])
+    assert run_sync(t, outputs, 7, "U", store=store, user="tester", run_ts=TS).totals["processed"] == 0
+    later = t.replace(withdrawals=tables(spark, [withdrawal(), withdrawal(2, TS.date())]).withdrawals)
+    assert run_sync(later, outputs, 7, "U", store=store, user="tester", run_ts=TS).totals["processed"] == 2
+
+
+def test_writers_with_equal_numbers_all_publish(spark):
+    t, store, _ = setup(spark, [])
+    for writer, text in (("run", "a"), ("repair", "b"), ("repair", "c")):
+        store.publish(tables(spark, comments=[comment(text)]).comments, 3, writer)
+    assert store.current()["version"] == 2 and [r["comment_text"] for r in store.read().collect()] == ["b"]
+
+
+def test_unreadable_log_is_an_error(spark):
+    _, store, _ = setup(spark, [])
+    broken = VersionStore(spark, "nosuchscheme://store")
+    with pytest.raises(Exception):
+        broken.current()
+    assert VersionStore(spark, f"{store.root}/none-yet").current() is None

@@ -3,7 +3,8 @@
 How far a line has spread is the number of distinct sites that carry it. HyperLogLog sketches
 of the sites, one per line, are merged by the aggregation; lines whose estimate is near the
 threshold are counted exactly. A line must also stand in as many distinct texts, so that
-copies of one document don't make all its lines look like boilerplate.
+copies of one document don't make all its lines look like boilerplate. A passage of more than
+50 words never repeats by chance, so a smaller spread suffices for it.
 
 The first document (by id) that has a spread line keeps it; every other occurrence goes. Lines
 of fewer than ``min_words`` words say too little to be traced and stay. A NULL site counts for
@@ -17,34 +18,38 @@ from pyspark.sql import functions as F
 
 from termsync.llm.text import BLANKS, document_key, stored, whole
 
-LINE = ["line", "line_check"]
+# A line is known by a 128-bit hash; ``least`` is the spread that makes it boilerplate.
+LINE = ["line", "line_check", "least"]
+PASSAGE_WORDS = 50
 
 
-def traced_lines(documents: DataFrame, site: str, min_words: int) -> DataFrame:
-    """document (key), doc_id, site, at (line number from 0) and a 128-bit hash of each traced line."""
+def traced_lines(documents: DataFrame, site: str, min_words: int, min_sites: int, passage_sites: int) -> DataFrame:
+    """document (key), doc_id, site, copy (the text's hash), at (line number from 0) and LINE of each traced line."""
     lines = documents.select(
         document_key().alias("document"), F.col("doc_id"), F.col(site).alias("site"),
         F.xxhash64("text").alias("copy"), F.posexplode_outer(F.split(whole("text"), "\n")).alias("at", "text"))
     line = F.trim("text")
-    return lines.filter(F.size(F.split(line, BLANKS)) >= min_words).select(
+    n_words = F.size(F.split(line, BLANKS))
+    return lines.filter(n_words >= min_words).select(
         "document", "doc_id", "site", "copy", "at", F.xxhash64(line).alias("line"),
-        F.xxhash64(F.lit(1), line).alias("line_check"))
+        F.xxhash64(F.lit(1), line).alias("line_check"),
+        F.when(n_words > PASSAGE_WORDS, passage_sites).otherwise(min_sites).alias("least"))
 
 
-def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The hashes of lines that stand on at least ``min_sites`` sites and in as many distinct texts."""
-    frequent = lines.groupBy(*LINE).count().filter(F.col("count") >= min_sites).select(*LINE)
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """LINE of the lines that stand on at least ``least`` sites and in as many distinct texts."""
+    frequent = lines.groupBy(*LINE).count().filter("count >= least").select(*LINE)
     lines = lines.join(frequent, LINE)
 
     def estimate(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(12)))
 
     sketched = lines.groupBy(*LINE).agg(F.least(estimate("site"), estimate("copy")).alias("spread"))
-    near = sketched.filter((F.col("spread") >= 0.8 * min_sites) & (F.col("spread") <= 1.2 * min_sites))
+    near = sketched.filter("spread BETWEEN 0.8 * least AND 1.2 * least")
     counted = (lines.join(near.select(*LINE), LINE).groupBy(*LINE)
                .agg(F.count_distinct("site").alias("sites"), F.count_distinct("copy").alias("copies"))
-               .filter((F.col("sites") >= min_sites) & (F.col("copies") >= min_sites)))
-    return sketched.filter(F.col("spread") > 1.2 * min_sites).select(*LINE).union(counted.select(*LINE))
+               .filter("sites >= least AND copies >= least"))
+    return sketched.filter("spread > 1.2 * least").select(*LINE).union(counted.select(*LINE))
 
 
 def without_positions(lines: Column, dropped: Column) -> Column:
@@ -55,10 +60,14 @@ def without_positions(lines: Column, dropped: Column) -> Column:
 
 
 def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: int = 5,
-                       min_words: int = 8) -> DataFrame:
-    """Every document without its boilerplate lines, and ``removed_lines``, how many went."""
-    lines = stored(traced_lines(documents, site, min_words), "lines")
-    spread = stored(spread_lines(lines, min_sites), "spread-lines")
+                       min_words: int = 8, passage_sites: int = 3) -> DataFrame:
+    """Every document without its boilerplate lines, and ``removed_lines``, how many went.
+
+    A line is boilerplate from ``min_sites`` sites on, a passage of over 50 words from
+    ``passage_sites`` on.
+    """
+    lines = stored(traced_lines(documents, site, min_words, min_sites, passage_sites), "lines")
+    spread = stored(spread_lines(lines), "spread-lines")
     found = lines.join(spread, LINE)
     first = found.groupBy(*LINE).agg(F.min(F.struct("doc_id", "document", "at")).alias("first"))
     dropped = (found.join(first, LINE).filter(F.struct("doc_id", "document", "at") != F.col("first"))

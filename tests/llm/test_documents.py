@@ -104,6 +104,15 @@ def test_boilerplate_goes_but_once(spark):
     assert boilerplate.remove_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_long_passages_count_as_boilerplate_sooner_than_short_lines(spark):
+    passage, line = prose(500, 51), prose(501, 50)
+    rows = [(i, f"{prose(i, 9)}\n{passage}\n{line}", "en", f"site{i}") for i in range(3)]
+    two_sites = [(10 + i, f"{prose(10 + i, 9)}\n{prose(502, 60)}", "en", f"site{i % 2}") for i in range(4)]
+    got = {r["doc_id"]: r["text"] for r in boilerplate.remove_boilerplate(frame(spark, rows + two_sites)).collect()}
+    assert [passage in got[i] for i in range(3)] == [True, False, False] and all(line in got[i] for i in range(3))
+    assert all(got[r[0]] == r[1] for r in two_sites)
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"xx": "abcde", "yy": "aklmo", "zz": "ßéñaç"}
     rng = random.Random(1)

@@ -35,8 +35,9 @@ def delete_matching(target: DataFrame, rows: DataFrame, on: Sequence[str]) -> Da
     return target.join(rows.select(*on).distinct(), list(on), "left_anti").select(*target.columns)
 
 
-def delete_groups(target: DataFrame, groups: DataFrame, on: Sequence[str], value: str) -> DataFrame:
-    """Target rows outside ``groups``, plus those inside whose ``value`` is NULL.
+def delete_groups(target: DataFrame, groups: DataFrame, on: Sequence[str], value: str,
+                  rules: Sequence[tuple[Column | str, str]] = ()) -> DataFrame:
+    """Target rows outside ``groups``, plus those inside whose ``value`` is NULL or that break a rule.
 
     This equals ``delete_matching`` with the distinct non-NULL rows of the groups,
     since every such row is itself a delete row. It joins on the short group key
@@ -44,7 +45,7 @@ def delete_groups(target: DataFrame, groups: DataFrame, on: Sequence[str], value
     """
     flagged = groups.select(*on).distinct().withColumn("_in_group", F.lit(True))
     return (target.join(flagged, list(on), "left")
-            .filter(F.col("_in_group").isNull() | F.col(value).isNull())
+            .filter(F.col("_in_group").isNull() | F.col(value).isNull() | failed_rule(rules).isNotNull())
             .select(*target.columns))
 
 
@@ -58,15 +59,21 @@ def insert_missing(target: DataFrame, rows: DataFrame, on: Sequence[str]) -> tup
     return target.unionByName(fresh.select(*target.columns)), fresh
 
 
-def split_rejects(df: DataFrame, rules: Sequence[tuple[Column, str]]) -> tuple[DataFrame, DataFrame]:
-    """(rows passing every rule, rows failing one with ``error`` naming the first failed rule).
+def failed_rule(rules: Sequence[tuple[Column | str, str]]) -> Column:
+    """The reason of the first rule a row breaks, NULL if it breaks none.
 
-    Each rule is (condition that marks a bad row, reason text).
+    Each rule is (condition that marks a bad row, as a column or SQL text; reason text).
     """
     reason = F.lit(None).cast("string")
     for bad, text in reversed(list(rules)):
-        reason = F.when(F.coalesce(bad, F.lit(False)), F.lit(text)).otherwise(reason)
-    tagged = df.withColumn("error", reason)
+        condition = F.expr(bad) if isinstance(bad, str) else bad
+        reason = F.when(F.coalesce(condition, F.lit(False)), F.lit(text)).otherwise(reason)
+    return reason
+
+
+def split_rejects(df: DataFrame, rules: Sequence[tuple[Column | str, str]]) -> tuple[DataFrame, DataFrame]:
+    """(rows passing every rule, rows failing one with ``error`` naming the first failed rule)."""
+    tagged = df.withColumn("error", failed_rule(rules))
     return tagged.filter(F.col("error").isNull()).drop("error"), tagged.filter(F.col("error").isNotNull())
 
 

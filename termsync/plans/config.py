@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from dataclasses import dataclass, replace
 
 from termsync.functions.text import WITHDRAWAL_PREFIX
 
@@ -21,6 +18,9 @@ class SyncConfig:
     prefix: the text written before a withdrawal date.
     job / mode_param: job name and parameter number of the run mode.
     name_width / user_width: display-name and user widths of written rows.
+    insert_rules / delete_rules: writes to refuse, as (SQL condition marking a bad row, reason),
+    over student_id, level_code, term_code and comment_text. A refused write is reported as a
+    reject; a comment whose delete is refused stays and still counts as shown.
     """
 
     cutoff: str = "201240"
@@ -29,11 +29,8 @@ class SyncConfig:
     mode_param: str = "01"
     name_width: int = 30
     user_width: int = 30
-
-    def reject_rules(self) -> list[tuple[Column, str]]:
-        """Write rules an insert must pass: (condition marking a bad row, reason)."""
-        return [(F.col("level_code").isNull(), NULL_LEVEL_REASON)]
+    insert_rules: tuple[tuple[str, str], ...] = (("level_code IS NULL", NULL_LEVEL_REASON),)
+    delete_rules: tuple[tuple[str, str], ...] = ()
 
     def with_cutoff(self, cutoff: str) -> "SyncConfig":
-        return SyncConfig(cutoff, self.prefix, self.job, self.mode_param,
-                          self.name_width, self.user_width)
+        return replace(self, cutoff=cutoff)

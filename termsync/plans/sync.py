@@ -15,14 +15,15 @@ Every shuffle in the plan is keyed by student first. Nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsync.functions.text import clean_comment, date_text, stamp_user, withdrawal_comment
-from termsync.operators.changes import change_log, control_totals, delete_groups, split_rejects
+from termsync.operators.changes import change_log, control_totals, delete_groups, failed_rule, split_rejects
 from termsync.operators.history import (asof_join, chosen_identity, filter_from_cutoff, latest_per_key,
                                         level_rows, versions_per_key)
 from termsync.plans.config import SyncConfig
@@ -73,21 +74,28 @@ class SyncPlan:
 
     @cached_property
     def state(self) -> DataFrame:
-        """(student_id, term_code, value, in_desired, in_observed, raw_null) per distinct value."""
+        """(student_id, term_code, value, in_desired, in_observed, stays) per distinct value.
+
+        stays: some comment showing the value can't be deleted.
+        """
         cfg = self.config
         w = self.tables.scoped("withdrawals", "term_code", cfg.cutoff).select(
             "student_id", "term_code", "seq_no", "effective_date")
         desired = latest_per_key(w, KEY, "seq_no").select(
             "student_id", "term_code", date_text(F.col("effective_date")).alias("value"),
             F.lit(True).alias("d"), F.lit(False).alias("o"), F.lit(False).alias("n"))
-        c = self.tables.scoped("comments", "term_code", cfg.cutoff).select(
-            "student_id", "term_code", "comment_text")
+        c = self.tables.scoped("comments", "term_code", cfg.cutoff)
         observed = c.select("student_id", "term_code", clean_comment(F.col("comment_text"), cfg.prefix).alias("value"),
                             F.lit(False).alias("d"), F.lit(True).alias("o"),
-                            F.col("comment_text").isNull().alias("n"))
+                            self.undeletable.alias("n"))
         return (desired.unionByName(observed).groupBy("student_id", "term_code", "value")
                 .agg(F.max("d").alias("in_desired"), F.max("o").alias("in_observed"),
-                     F.max("n").alias("raw_null")))
+                     F.max("n").alias("stays")))
+
+    @property
+    def undeletable(self) -> Column:
+        """Whether a comment stays even if its (student, term) is stale: NULL text or a refused delete."""
+        return F.col("comment_text").isNull() | failed_rule(self.config.delete_rules).isNotNull()
 
     @cached_property
     def desired(self) -> DataFrame:
@@ -116,14 +124,15 @@ class SyncPlan:
     def pairs(self) -> DataFrame:
         """One row per (student, term) in scope with what its changes depend on.
 
-        is_stale: some comment value is not desired. raw_null: some comment is NULL.
-        wanted: the desired values (in practice one) and whether a comment shows each.
+        is_stale: some comment value is not desired.
+        wanted: the desired values (in practice one), whether a comment shows each, and whether
+        one that can't be deleted does.
         The chosen identity's columns are NULL for students without a current identity.
         """
         d, o = F.col("in_desired"), F.col("in_observed")
+        want = F.struct(F.col("value").alias("date_text"), o.alias("shown"), "stays")
         grouped = self.state.groupBy(*KEY).agg(
-            F.max(o & ~d).alias("is_stale"), F.max("raw_null").alias("raw_null"),
-            F.collect_list(F.when(d, F.struct(F.col("value").alias("date_text"), o.alias("shown")))).alias("wanted"))
+            F.max(o & ~d).alias("is_stale"), F.collect_list(F.when(d, want)).alias("wanted"))
         return grouped.join(self.identity, "student_id", "left")
 
     @cached_property
@@ -133,8 +142,8 @@ class SyncPlan:
             *KEY, "external_id", "student_name")
 
     @cached_property
-    def deletes(self) -> DataFrame:
-        """Distinct comment rows to delete, with the student's external id and name.
+    def checked_deletes(self) -> tuple[DataFrame, DataFrame]:
+        """(distinct comment rows of stale pairs that may be deleted, those that may not, with ``error``).
 
         Copies go before the join: each pair occurs once in ``delete_pairs``, so the
         join makes no new ones and Spark may split a pair with very many comments.
@@ -142,26 +151,30 @@ class SyncPlan:
         rows = (self.tables.scoped("comments", "term_code", self.config.cutoff)
                 .select("student_id", "level_code", "term_code", "comment_text")
                 .filter(F.col("comment_text").isNotNull()).distinct())
-        return rows.join(self.delete_pairs, KEY, "inner").select(*CHANGE_COLS)
+        good, bad = split_rejects(rows, self.config.delete_rules)
+        return good.join(self.delete_pairs, KEY, "inner"), bad.join(self.delete_pairs, KEY, "inner")
+
+    @cached_property
+    def deletes(self) -> DataFrame:
+        """Distinct comment rows to delete, with the student's external id and name."""
+        return self.checked_deletes[0].select(*CHANGE_COLS)
 
     @cached_property
     def kept(self) -> DataFrame:
         """The comment table without the delete rows (NULL comments always stay)."""
-        return delete_groups(self.tables.comments, self.delete_pairs, KEY, "comment_text")
+        return delete_groups(self.tables.comments, self.delete_pairs, KEY, "comment_text", self.config.delete_rules)
 
     @cached_property
     def missing_rows(self) -> DataFrame:
         """Desired values the comments no longer show once the deletes are applied, with identity columns.
 
         Outside a delete pair the comments stay, so a value is missing when no
-        comment shows it. Inside one only NULL comments stay, so every desired
-        value is missing except a NULL date next to a NULL comment.
+        comment shows it. Inside one, only comments that can't be deleted still show theirs.
         """
         gone = F.col("is_stale") & F.col("identity_rows").isNotNull()
-        value = F.col("want.date_text")
-        absent = F.when(gone, ~(value.isNull() & F.col("raw_null"))).otherwise(~F.col("want.shown"))
+        absent = F.when(gone, ~F.col("want.stays")).otherwise(~F.col("want.shown"))
         return self.pairs.withColumn("want", F.explode("wanted")).filter(absent).select(
-            *KEY, value.alias("date_text"), "external_id", "student_name", "identity_rows")
+            *KEY, "want.date_text", "external_id", "student_name", "identity_rows")
 
     @cached_property
     def missing(self) -> DataFrame:
@@ -177,7 +190,7 @@ class SyncPlan:
     @cached_property
     def checked(self) -> tuple[DataFrame, DataFrame]:
         """(candidates passing every write rule, candidates failing one, with ``error``)."""
-        return split_rejects(self.candidates, self.config.reject_rules())
+        return split_rejects(self.candidates, self.config.insert_rules)
 
     @cached_property
     def inserts(self) -> DataFrame:
@@ -186,14 +199,18 @@ class SyncPlan:
 
     @cached_property
     def rejects(self) -> DataFrame:
-        """Insert candidates breaking a write rule, with the writes each would have attempted."""
+        """Deletes and inserts breaking a write rule, with the writes each would have attempted."""
         bad = self.checked[1]
         versions = versions_per_key(self.tables.scoped("withdrawals", "term_code", self.config.cutoff),
                                     KEY, ["seq_no", "effective_date", "activity_ts"])
-        return (bad.join(versions, KEY, "inner")
-                .select(F.lit("Insert").alias("action"), *CHANGE_COLS, "error",
-                        (F.col("versions") * F.col("identity_rows") * F.col("level_rows"))
-                        .cast("bigint").alias("attempts")))
+        inserts = (bad.join(versions, KEY, "inner")
+                   .select(F.lit("Insert").alias("action"), *CHANGE_COLS, "error",
+                           (F.col("versions") * F.col("identity_rows") * F.col("level_rows"))
+                           .cast("bigint").alias("attempts")))
+        if not self.config.delete_rules:
+            return inserts
+        return inserts.unionByName(self.checked_deletes[1].select(
+            F.lit("Delete").alias("action"), *CHANGE_COLS, "error", F.lit(1).cast("bigint").alias("attempts")))
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -264,13 +281,14 @@ def build_target_rows(inserts: DataFrame, user: str, run_ts, width: int = 30) ->
     return stamped_inserts(inserts, stamp_user(user, width), run_ts)
 
 
-def apply_changes(comments: DataFrame, changes: DataFrame, user: str, run_ts) -> DataFrame:
+def apply_changes(comments: DataFrame, changes: DataFrame, user: str, run_ts,
+                  delete_rules: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """The new comment table: comments minus the Delete rows, plus the stamped Insert rows.
 
-    Deletes are applied per (student, term) group: a group holding a delete row
-    loses all its non-NULL comments, which are exactly its delete rows.
+    Deletes are applied per (student, term) group: a group holding a delete row loses all its
+    non-NULL comments that pass the ``delete_rules`` of the run, which are exactly its delete rows.
     """
     pairs = changes.filter(F.col("action") == "Delete").select(*KEY).distinct()
-    kept = delete_groups(comments, pairs, KEY, "comment_text")
+    kept = delete_groups(comments, pairs, KEY, "comment_text", delete_rules)
     inserts = changes.filter(F.col("action") == "Insert")
     return kept.unionByName(stamped_inserts(inserts, user, run_ts))

@@ -57,8 +57,8 @@ def continuous_sync(stream: DataFrame, identities: DataFrame, levels: DataFrame,
         totals = record_run(reconcile(narrowed, config), outputs, batch_id, config.job, run_ts,
                             None, base["version"])
         if totals["processed"] > 0:
-            store.publish(apply_changes(comments, outputs.changes(batch_id), stamped_user, run_ts), batch_id,
-                          writer)
+            store.publish(apply_changes(comments, outputs.changes(batch_id), stamped_user, run_ts,
+                                        config.delete_rules), batch_id, writer)
 
     sink = (stream.filter(F.col("student_id").isNotNull() & F.col("term_code").isNotNull())
             .writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))

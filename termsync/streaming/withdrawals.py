@@ -56,15 +56,14 @@ class EmissionLog:
         found = read_if_there(lambda: self.spark.read.parquet(self.path))
         return None if found is None else found.drop("attempt")
 
-    def current(self, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """Per key, the distinct rows of the latest batch that emitted the key."""
-        rows = self.rows()
+    def current(self, keys: Sequence[str], schema: str) -> DataFrame:
+        """Per key, the distinct rows of the latest batch that emitted the key, with the columns of ``schema``."""
+        rows, nothing = self.rows(), self.spark.createDataFrame([], schema)
         if rows is None:
-            schema = ", ".join(f"{c} string" for c in columns)
-            return self.spark.createDataFrame([], schema)
+            return nothing
         w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
         return (rows.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1)
-                .select(*columns).distinct())
+                .select(*nothing.columns).distinct())
 
 
 def _start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -111,7 +110,8 @@ def maintain_latest(stream: DataFrame, log: EmissionLog, checkpoint: str,
 
 
 def read_latest(log: EmissionLog) -> DataFrame:
-    return log.current(["student_id", "term_code"], W_COLS)
+    return log.current(["student_id", "term_code"], "student_id long, term_code string, seq_no long, "
+                                                    "effective_date date, activity_ts timestamp_ntz")
 
 
 def maintain_missing(stream: DataFrame, comments: DataFrame, log: EmissionLog, checkpoint: str,
@@ -141,7 +141,8 @@ def maintain_missing(stream: DataFrame, comments: DataFrame, log: EmissionLog, c
 
 
 def read_missing(log: EmissionLog) -> DataFrame:
-    current = log.current(["student_id", "term_code"], ["student_id", "term_code", "date_text", "present"])
+    current = log.current(["student_id", "term_code"],
+                          "student_id long, term_code string, date_text string, present boolean")
     return current.filter(F.col("present")).select("student_id", "term_code", "date_text")
 
 
@@ -166,8 +167,8 @@ def maintain_daily_counts(stream: DataFrame, log: EmissionLog, checkpoint: str,
 
 
 def read_daily_counts(log: EmissionLog) -> DataFrame:
-    keys = ["day", "term_code", "student_id"]
-    current = log.current(keys, keys + ["versions"])
+    current = log.current(["day", "term_code", "student_id"],
+                          "day date, term_code string, student_id long, versions long")
     return current.groupBy("day", "term_code").agg(
         F.sum("versions").cast("bigint").alias("versions"),
         F.count(F.lit(1)).alias("students"))
@@ -186,7 +187,7 @@ def maintain_late_arrivals(stream: DataFrame, log: EmissionLog, checkpoint: str,
 
 
 def read_late_arrivals(log: EmissionLog) -> DataFrame:
-    return log.current(["term_code"], ["term_code", "late_rows", "max_lag_days"])
+    return log.current(["term_code"], "term_code string, late_rows long, max_lag_days int")
 
 
 def maintain_hourly_comment_writes(stream: DataFrame, log: EmissionLog, checkpoint: str,
@@ -202,4 +203,5 @@ def maintain_hourly_comment_writes(stream: DataFrame, log: EmissionLog, checkpoi
 
 
 def read_hourly_comment_writes(log: EmissionLog) -> DataFrame:
-    return log.current(["window_start", "level_code"], ["window_start", "level_code", "rows", "batch_rows"])
+    return log.current(["window_start", "level_code"],
+                       "window_start timestamp_ntz, level_code string, rows long, batch_rows long")

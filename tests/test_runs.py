@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import GOOD, OLD, comment, identity, level, tables, withdrawal
-from termsync.plans.runs import RunModeError, resolve_run_params, run_job, run_sync
+from termsync.plans.config import SyncConfig
+from termsync.plans.runs import RunModeError, resolve_run_params, run_job, run_sync, runs_until_stable
 from termsync.plans.sync import apply_changes, reconcile
 from termsync.session import new_work_dir
 from termsync.sources.store import RunOutputs, VersionStore
@@ -123,6 +124,34 @@ def test_rerun_without_changes_sees_new_withdrawals(spark):
     assert run_sync(later, outputs, 7, "U", store=store, user="tester", run_ts=TS).totals["processed"] == 2
 
 
+def test_refused_delete_stays_and_is_reported(spark):
+    t, store, outputs = setup(spark, [OLD, "Honor roll"])
+    config = SyncConfig(delete_rules=(("comment_text LIKE 'Honor%'", "honors are kept"),))
+    result = run_sync(t, outputs, 8, "U", config, store, "tester", TS)
+    assert result.totals == {"inserted": 1, "deleted": 1, "errors": 1, "processed": 2}
+    assert sorted(r["comment_text"] for r in store.read().collect()) == ["Honor roll", GOOD]
+    assert [(r["action"], r["comment_text"], r["error"]) for r in outputs.rejects(8).collect()] == [
+        ("Delete", "Honor roll", "honors are kept")]
+
+
+def test_value_shown_by_a_refused_delete_is_not_inserted_again(spark):
+    t, _, _ = setup(spark, [GOOD, "Honor roll"])
+    plan = reconcile(t, SyncConfig(delete_rules=((f"comment_text = '{GOOD}'", "kept"),)))
+    assert [(r["action"], r["comment_text"]) for r in plan.changes.collect()] == [("Delete", "Honor roll")]
+
+
+def test_insert_rules_come_from_the_caller(spark):
+    t, _, _ = setup(spark, [])
+    plan = reconcile(t, SyncConfig(insert_rules=(("level_code = 'UG'", "closed"),)))
+    assert plan.inserts.count() == 0 and [r["error"] for r in plan.rejects.collect()] == ["closed"]
+
+
+def test_repeated_runs_stop_when_nothing_changes(spark):
+    t, store, outputs = setup(spark, [OLD])
+    results = runs_until_stable(t, store, outputs, 1, user="tester", run_ts=TS)
+    assert [(r.totals["inserted"], r.totals["deleted"]) for r in results] == [(1, 1), (0, 0)]
+
+
 def test_writers_with_equal_numbers_all_publish(spark):
     t, store, _ = setup(spark, [])
     for writer, text in (("run", "a"), ("repair", "b"), ("repair", "c")):

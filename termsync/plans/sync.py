@@ -124,7 +124,7 @@ class SyncPlan:
     def pairs(self) -> DataFrame:
         """One row per (student, term) in scope with what its changes depend on.
 
-        is_stale: some comment value is not desired.
+        is_stale: some comment value is not desired; stale_values counts such values.
         wanted: the desired values (in practice one), whether a comment shows each, and whether
         one that can't be deleted does.
         The chosen identity's columns are NULL for students without a current identity.
@@ -132,14 +132,15 @@ class SyncPlan:
         d, o = F.col("in_desired"), F.col("in_observed")
         want = F.struct(F.col("value").alias("date_text"), o.alias("shown"), "stays")
         grouped = self.state.groupBy(*KEY).agg(
-            F.max(o & ~d).alias("is_stale"), F.collect_list(F.when(d, want)).alias("wanted"))
+            F.max(o & ~d).alias("is_stale"), F.count_if(o & ~d).alias("stale_values"),
+            F.collect_list(F.when(d, want)).alias("wanted"))
         return grouped.join(self.identity, "student_id", "left")
 
     @cached_property
     def delete_pairs(self) -> DataFrame:
         """Stale (student, term) pairs of students with a current identity, with their names."""
         return self.pairs.filter(F.col("is_stale") & F.col("identity_rows").isNotNull()).select(
-            *KEY, "external_id", "student_name")
+            *KEY, "external_id", "student_name", "stale_values", "identity_rows")
 
     @cached_property
     def checked_deletes(self) -> tuple[DataFrame, DataFrame]:
@@ -150,7 +151,8 @@ class SyncPlan:
         """
         rows = (self.tables.scoped("comments", "term_code", self.config.cutoff)
                 .select("student_id", "level_code", "term_code", "comment_text")
-                .filter(F.col("comment_text").isNotNull()).distinct())
+                .filter(F.col("comment_text").isNotNull())
+                .groupBy("student_id", "level_code", "term_code", "comment_text").agg(F.count("*").alias("copies")))
         good, bad = split_rejects(rows, self.config.delete_rules)
         return good.join(self.delete_pairs, KEY, "inner"), bad.join(self.delete_pairs, KEY, "inner")
 
@@ -199,7 +201,11 @@ class SyncPlan:
 
     @cached_property
     def rejects(self) -> DataFrame:
-        """Deletes and inserts breaking a write rule, with the writes each would have attempted."""
+        """Deletes and inserts breaking a write rule, with the writes each would have attempted.
+
+        A delete is attempted for each stale value, stored copy and current identity row; an
+        insert for each withdrawal version, current identity row and level row.
+        """
         bad = self.checked[1]
         versions = versions_per_key(self.tables.scoped("withdrawals", "term_code", self.config.cutoff),
                                     KEY, ["seq_no", "effective_date", "activity_ts"])
@@ -210,7 +216,8 @@ class SyncPlan:
         if not self.config.delete_rules:
             return inserts
         return inserts.unionByName(self.checked_deletes[1].select(
-            F.lit("Delete").alias("action"), *CHANGE_COLS, "error", F.lit(1).cast("bigint").alias("attempts")))
+            F.lit("Delete").alias("action"), *CHANGE_COLS, "error",
+            (F.col("stale_values") * F.col("copies") * F.col("identity_rows")).cast("bigint").alias("attempts")))
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -282,7 +289,7 @@ def build_target_rows(inserts: DataFrame, user: str, run_ts, width: int = 30) ->
 
 
 def apply_changes(comments: DataFrame, changes: DataFrame, user: str, run_ts,
-                  delete_rules: Sequence[tuple[str, str]] = ()) -> DataFrame:
+                  delete_rules: Sequence[tuple[Column | str, str]] = ()) -> DataFrame:
     """The new comment table: comments minus the Delete rows, plus the stamped Insert rows.
 
     Deletes are applied per (student, term) group: a group holding a delete row loses all its
@@ -292,3 +299,11 @@ def apply_changes(comments: DataFrame, changes: DataFrame, user: str, run_ts,
     kept = delete_groups(comments, pairs, KEY, "comment_text", delete_rules)
     inserts = changes.filter(F.col("action") == "Insert")
     return kept.unionByName(stamped_inserts(inserts, user, run_ts))
+
+
+def removed_rows(comments: DataFrame, changes: DataFrame,
+                 delete_rules: Sequence[tuple[Column | str, str]] = ()) -> DataFrame:
+    """The rows that ``apply_changes`` takes out of ``comments``, copies included."""
+    pairs = changes.filter(F.col("action") == "Delete").select(*KEY).distinct()
+    return comments.filter(F.col("comment_text").isNotNull() & failed_rule(delete_rules).isNull()).join(
+        pairs, KEY, "left_semi").select(*comments.columns)

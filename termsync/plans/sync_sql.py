@@ -16,15 +16,17 @@ NAME_SQL = """array_to_string(list_transform(
 NULL_LEVEL_REASON_SQL = "'level_code is NULL: insert would violate NOT NULL on level_code'"
 
 
-def sync_ctes(cutoff: str = "201240", comments: str = "comments", lead: str = "WITH") -> str:
+def sync_ctes(cutoff: str = "201240", comments: str = "comments", lead: str = "WITH",
+              withdrawals: str = "withdrawals", deletable: str = "comment_text IS NOT NULL") -> str:
     """Common CTEs of the sync job over the raw tables (empty strings as NULL).
 
-    ``lead`` is the keyword before the first CTE ('WITH', or ',' to continue a list).
+    ``lead`` is the keyword before the first CTE ('WITH', or ',' to continue a list), and
+    ``deletable`` says which comments may be deleted (true or false, never NULL).
     """
     return f"""
 {lead} w AS (
   SELECT DISTINCT student_id, nullif(term_code, '') AS term_code, seq_no, effective_date, activity_ts
-  FROM withdrawals
+  FROM {withdrawals}
   WHERE student_id IS NOT NULL AND nullif(term_code, '') IS NOT NULL AND seq_no IS NOT NULL),
 c AS (
   SELECT student_id, nullif(level_code, '') AS level_code, nullif(term_code, '') AS term_code,
@@ -65,10 +67,10 @@ struck AS (
 deletes AS (
   SELECT DISTINCT student_id, external_id, student_name, level_code, term_code, comment_text
   FROM shown JOIN struck USING (student_id, term_code)
-  WHERE comment_text IS NOT NULL),
+  WHERE {deletable}),
 kept AS (
   SELECT c.* FROM c LEFT JOIN struck USING (student_id, term_code)
-  WHERE struck.student_id IS NULL OR c.comment_text IS NULL),
+  WHERE struck.student_id IS NULL OR NOT ({deletable})),
 left_over AS (
   SELECT student_id, term_code,
          list(coalesce(nullif(trim(replace(comment_text, 'Withdrawal Date ', ''), ' '), ''), '')) AS vals
@@ -258,3 +260,55 @@ FROM chosen ch JOIN modes m ON m.run_id = ch.run_id, tot"""
 
 WRITE_RUN_OUTPUTS_SQL = sync_ctes() + "," + CLEAN_CTES.replace("WITH rw AS", "rw AS") + "," + RUN_MODES_CTE + """
 SELECT (SELECT max(run_id) FROM modes WHERE status = 'ok' AND mode = 'A') AS run_id, * FROM changes"""
+
+
+_AUDITED_ROWS = "(SELECT * FROM {} WHERE activity_ts <= TIMESTAMP '2026-06-30 00:00:00')"
+_SAME_CHANGE = """x.action = y.action AND x.student_id = y.student_id AND x.term_code = y.term_code
+  AND x.level_code IS NOT DISTINCT FROM y.level_code AND x.comment_text = y.comment_text"""
+
+AUDIT_UPDATE_DRIFT_SQL = (
+    "WITH today AS (" + sync_ctes() + "SELECT * FROM changes), audit AS ("
+    + sync_ctes(comments=_AUDITED_ROWS.format("comments"), withdrawals=_AUDITED_ROWS.format("withdrawals"))
+    + f"""SELECT * FROM changes)
+SELECT 'new' AS drift, x.* FROM today x ANTI JOIN audit y ON {_SAME_CHANGE}
+UNION ALL
+SELECT 'gone' AS drift, x.* FROM audit x ANTI JOIN today y ON {_SAME_CHANGE}""")
+
+RECONCILE_WITH_WRITE_RULES_SQL = sync_ctes(
+    deletable="coalesce(contains(comment_text, 'Withdrawal Date '), false)") + """,
+stale_counts AS (SELECT student_id, term_code, count(*) AS stale_values FROM stale GROUP BY ALL),
+version_counts AS (SELECT student_id, term_code, count(*) AS versions FROM w GROUP BY ALL),
+refused_deletes AS (
+  SELECT student_id, external_id, student_name, level_code, term_code, comment_text,
+         count(*) * any_value(identity_rows * stale_values) AS tries
+  FROM shown JOIN stale_counts USING (student_id, term_code) JOIN best USING (student_id)
+  WHERE NOT contains(comment_text, 'Withdrawal Date ')
+  GROUP BY ALL),
+tried_inserts AS (
+  SELECT student_id, external_id, student_name, level_code, term_code, comment_text,
+         CASE WHEN level_code IS NULL THEN 'level_code is NULL: insert would violate NOT NULL on level_code'
+              WHEN term_code NOT IN (SELECT t.term_code FROM terms t) THEN 'term_code is not in the term calendar'
+         END AS reason,
+         count(*) * any_value(identity_rows * versions) AS tries
+  FROM cand JOIN version_counts USING (student_id, term_code)
+  GROUP BY ALL)
+SELECT 'Delete' AS action, *, true AS applied, CAST(0 AS BIGINT) AS errors, CAST(NULL AS VARCHAR) AS reason
+FROM deletes
+UNION ALL
+SELECT 'Delete', * EXCLUDE (tries), false, CAST(tries AS BIGINT), 'not a withdrawal comment' FROM refused_deletes
+UNION ALL
+SELECT 'Insert', student_id, external_id, student_name, level_code, term_code, comment_text, reason IS NULL,
+       CAST(CASE WHEN reason IS NULL THEN 0 ELSE tries END AS BIGINT), reason
+FROM tried_inserts"""
+
+RESTORE_UNRELATED_COMMENTS_SQL = sync_ctes() + """,
+judged AS (
+  SELECT DISTINCT comment_text, coalesce(value <> '' AND NOT regexp_full_match(value,
+    '[0-9]{2}-(?i:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}'), false) AS unrelated
+  FROM (SELECT comment_text, trim(replace(comment_text, 'Withdrawal Date ', ''), ' ') AS value FROM c))
+SELECT c.* FROM c JOIN judged USING (comment_text) WHERE unrelated
+UNION ALL
+SELECT kept.* FROM kept LEFT JOIN judged USING (comment_text) WHERE NOT coalesce(unrelated, false)
+UNION ALL
+SELECT student_id, level_code, term_code, comment_text, 'BATCH_SYNC', TIMESTAMP '2027-01-01 00:00:00'
+FROM inserts"""

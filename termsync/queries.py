@@ -9,6 +9,7 @@ reproducible.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,11 @@ from termsync.operators.changes import multiset_diff
 from termsync.operators.history import validity_ranges
 from termsync.operators.ordering import change_order, number_rows
 from termsync.plans import approx, insights, quality
-from termsync.plans.config import SyncConfig
+from termsync.plans.config import NULL_LEVEL_RULE, SyncConfig, unknown_term_rule
+from termsync.plans.incremental import audit_drift, changes_since
+from termsync.plans.repair import restore_unrelated
 from termsync.plans.runs import (RunModeError, resolve_run_params, run_job, run_sync, runs_until_stable as repeat_runs)
-from termsync.plans.sync import (KEY, LOG_COLS, desired_state, latest_withdrawals, observed_state, reconcile,
+from termsync.plans.sync import (LOG_COLS, desired_state, latest_withdrawals, observed_state, reconcile,
                                  stamped_inserts)
 from termsync.session import new_work_dir
 from termsync.sources import tables as T
@@ -31,6 +34,9 @@ RUN_USER = "sync_tester"
 RUN_TS = datetime(2026, 1, 2, 3, 4, 5)
 BACKFILL_CUTOFF = "201010"
 INCREMENTAL_SINCE = datetime(2026, 6, 30, 0, 0, 0)
+AUDITED = datetime(2026, 6, 30, 0, 0, 0)
+SYNC_ACCOUNT = "BATCH_SYNC"
+REPAIRED_RUN_TS = datetime(2027, 1, 1, 0, 0, 0)
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 17
 CONFIG = SyncConfig()
@@ -295,19 +301,37 @@ def reconcile_with_cutoff(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_reconcile_since(spark: SparkSession, root: str) -> DataFrame:
     """Change log of the student-terms touched after a time, from their full history."""
-    tables = sync_tables(spark, root)
-    since = F.lit(INCREMENTAL_SINCE).cast("timestamp_ntz")
-    touched = (tables.withdrawals.filter(F.col("activity_ts") > since).select(*KEY)
-               .unionByName(tables.comments.filter(F.col("activity_ts") > since).select(*KEY))
-               .distinct())
-    students = touched.select("student_id").distinct()
-    by_pair = {n: getattr(tables, n).join(touched, KEY, "left_semi") for n in ("withdrawals", "comments")}
-    by_student = {n: getattr(tables, n).join(students, "student_id", "left_semi")
-                  for n in ("identities", "levels")}
-    narrowed = tables.replace(**by_pair, **by_student,
-                              raw_withdrawals=tables.raw["withdrawals"].join(touched, KEY, "left_semi"),
-                              raw_comments=tables.raw["comments"].join(touched, KEY, "left_semi"))
-    return reconcile(narrowed, CONFIG).changes.join(touched, KEY, "left_semi").select(*LOG_COLS)
+    return changes_since(sync_tables(spark, root), INCREMENTAL_SINCE, CONFIG)
+
+
+def audit_update_drift(spark: SparkSession, root: str) -> DataFrame:
+    """What an update run would now do differently than an earlier audit run showed."""
+    return audit_drift(sync_tables(spark, root), AUDITED, CONFIG)
+
+
+def reconcile_with_write_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Update run that writes only for known terms and levels and deletes only withdrawal comments.
+
+    Returns every change attempted, whether it was applied, and why not.
+    """
+    store, outputs = open_stores(spark, root, "rules")
+    config = replace(
+        CONFIG, insert_rules=(NULL_LEVEL_RULE, unknown_term_rule(T.read_table(spark, root, "terms"))),
+        delete_rules=((~F.contains(F.col("comment_text"), F.lit(CONFIG.prefix)), "not a withdrawal comment"),))
+    run_sync(sync_tables(spark, root), outputs, 1, "U", config, store, RUN_USER, RUN_TS, RUN_TS)
+    applied = outputs.changes(1).select(*LOG_COLS, F.lit(True).alias("applied"), F.lit(0).cast("bigint").alias("errors"),
+                                        F.lit(None).cast("string").alias("reason"))
+    refused = outputs.rejects(1).select(*LOG_COLS, F.lit(False).alias("applied"), F.col("attempts").alias("errors"),
+                                        F.col("error").alias("reason"))
+    return applied.unionByName(refused)
+
+
+def restore_unrelated_comments(spark: SparkSession, root: str) -> DataFrame:
+    """An update run, then the comments it deleted that have nothing to do with withdrawals put back."""
+    store, outputs = open_stores(spark, root, "restore")
+    before = store.current()
+    run_sync(sync_tables(spark, root), outputs, 1, "U", CONFIG, store, SYNC_ACCOUNT, REPAIRED_RUN_TS, REPAIRED_RUN_TS)
+    return store.read(restore_unrelated(store, before, outputs.changes(1), 1, CONFIG))
 
 
 def comment_version_diff(spark: SparkSession, root: str) -> DataFrame:

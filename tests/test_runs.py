@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from builders import GOOD, OLD, comment, identity, level, tables, withdrawal
 from termsync.plans.config import SyncConfig
+from termsync.plans.repair import restore_unrelated
 from termsync.plans.runs import RunModeError, resolve_run_params, run_job, run_sync, runs_until_stable
 from termsync.plans.sync import apply_changes, reconcile
 from termsync.session import new_work_dir
@@ -128,12 +129,36 @@ def test_refused_delete_stays_and_is_reported(spark):
     t, store, outputs = setup(spark, [OLD, "Honor roll"])
     config = SyncConfig(delete_rules=(("comment_text LIKE 'Honor%'", "honors are kept"),))
     result = run_sync(t, outputs, 8, "U", config, store, "tester", TS)
-    assert result.totals == {"inserted": 1, "deleted": 1, "errors": 1, "processed": 2}
+    assert result.totals == {"inserted": 1, "deleted": 1, "errors": 2, "processed": 2}
     assert sorted(r["comment_text"] for r in store.read().collect()) == ["Honor roll", GOOD]
     assert [(r["action"], r["comment_text"], r["error"]) for r in outputs.rejects(8).collect()] == [
         ("Delete", "Honor roll", "honors are kept")]
 
 
+def test_refused_delete_counts_stale_values_copies_and_identities(spark):
+    t = tables(spark, [withdrawal()], [comment(OLD), comment("Honor roll"), comment("Honor roll")],
+               [identity(), identity(external="S000000002")], [level()])
+    plan = reconcile(t, SyncConfig(delete_rules=(("comment_text LIKE 'Honor%'", "honors are kept"),)))
+    assert [(r["comment_text"], r["attempts"]) for r in plan.rejects.collect()] == [("Honor roll", 2 * 2 * 2)]
+
+
+def test_unrelated_comments_return_with_their_copies_and_writers(spark):
+    t, store, outputs = setup(spark, [OLD, "Honor roll", "Honor roll"])
+    before = store.current()
+    run_sync(t, outputs, 9, "U", store=store, user="tester", run_ts=TS)
+    entry = restore_unrelated(store, before, outputs.changes(9), 9, SyncConfig())
+    assert entry["version"] == before["version"] + 2
+    assert sorted((r["comment_text"], r["user_id"]) for r in store.read(entry).collect()) == [
+        ("Honor roll", "SEED"), ("Honor roll", "SEED"), (GOOD, "TESTER")]
+
+
+def test_nothing_is_published_without_comments_to_restore(spark):
+    t, store, outputs = setup(spark, [OLD])
+    before = store.current()
+    done = run_sync(t, outputs, 9, "U", store=store, user="tester", run_ts=TS)
+    assert restore_unrelated(store, before, outputs.changes(9), 9, SyncConfig())["version"] == done.version["version"]
+
+
 def test_value_shown_by_a_refused_delete_is_not_inserted_again(spark):
     t, _, _ = setup(spark, [GOOD, "Honor roll"])
     plan = reconcile(t, SyncConfig(delete_rules=((f"comment_text = '{GOOD}'", "kept"),)))

@@ -206,7 +206,7 @@ def components(pairs: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """One row per document: document (key), doc_id, n_shingles, component_id, kept.
 
     ``component_id`` is the smallest id that can be reached over links of at least ``percent``
@@ -229,7 +229,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+def without_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """One document of each group, with all its columns; equal rows count as one document."""
     kept = near_duplicates(documents, percent).filter("kept").select("document").distinct()
     return (documents.withColumn("document_", document_key())

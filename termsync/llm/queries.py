@@ -90,8 +90,8 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
-    """The group of near duplicates that every document belongs to."""
-    return near_duplicates.near_duplicates(read(spark, root, "documents")).drop("document")
+    """The group of near duplicates that every document belongs to, linked from 85 percent on."""
+    return near_duplicates.near_duplicates(read(spark, root, "documents"), percent=85).drop("document")
 
 
 def language_guesses(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from documents import ODD_TEXTS, SCHEMA, alnum_words, ascii_lower, blank_words, frame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_match_all_pairs(spark, percent):
     rng, texts = random.Random(3), list(ODD_TEXTS)
     for family in range(6):
         base = prose(family + 50, 150).split()
@@ -53,13 +55,13 @@ def test_near_duplicates_match_all_pairs(spark):
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b) and group[i] != group[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(frame(spark, enumerate(texts))).collect()}
+    got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(frame(spark, enumerate(texts)), percent).collect()}
     assert [got[i]["n_shingles"] for i in got] == [len(sets[i]) for i in got]
     assert {i: r["component_id"] for i, r in got.items()} == dict(enumerate(group))
-    kept = near_duplicates.without_near_duplicates(frame(spark, [*enumerate(texts), (0, texts[0])]))
+    kept = near_duplicates.without_near_duplicates(frame(spark, [*enumerate(texts), (0, texts[0])]), percent)
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group)) and kept.columns == SCHEMA.replace(
         " long", "").replace(" string", "").split(", ")
 

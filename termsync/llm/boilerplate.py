@@ -21,35 +21,40 @@ from termsync.llm.text import BLANKS, document_key, stored, whole
 # A line is known by a 128-bit hash; ``least`` is the spread that makes it boilerplate.
 LINE = ["line", "line_check", "least"]
 PASSAGE_WORDS = 50
+PARTS = 32  # a line's occurrences are counted exactly in so many parts, so a very common one fills no task
 
 
 def traced_lines(documents: DataFrame, site: str, min_words: int, min_sites: int, passage_sites: int) -> DataFrame:
-    """document (key), doc_id, site, copy (the text's hash), at (line number from 0) and LINE of each traced line."""
+    """document (key), site, at (line number from 0) and LINE of each traced line."""
     lines = documents.select(
-        document_key().alias("document"), F.col("doc_id"), F.col(site).alias("site"),
-        F.xxhash64("text").alias("copy"), F.posexplode_outer(F.split(whole("text"), "\n")).alias("at", "text"))
+        document_key().alias("document"), F.col(site).alias("site"),
+        F.posexplode_outer(F.split(whole("text"), "\n")).alias("at", "text"))
     line = F.trim("text")
     n_words = F.size(F.split(line, BLANKS))
     return lines.filter(n_words >= min_words).select(
-        "document", "doc_id", "site", "copy", "at", F.xxhash64(line).alias("line"),
-        F.xxhash64(F.lit(1), line).alias("line_check"),
+        "document", "site", "at", F.xxhash64(line).alias("line"), F.xxhash64(F.lit(1), line).alias("line_check"),
         F.when(n_words > PASSAGE_WORDS, passage_sites).otherwise(min_sites).alias("least"))
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """LINE of the lines that stand on at least ``least`` sites and in as many distinct texts."""
-    frequent = lines.groupBy(*LINE).count().filter("count >= least").select(*LINE)
-    lines = lines.join(frequent, LINE)
+    """LINE and ``first`` occurrence of the lines on at least ``least`` sites and in as many distinct texts.
 
+    Sketches and first occurrences are merged before the shuffle, however common a line is.
+    """
     def estimate(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(12)))
 
-    sketched = lines.groupBy(*LINE).agg(F.least(estimate("site"), estimate("copy")).alias("spread"))
-    near = sketched.filter("spread BETWEEN 0.8 * least AND 1.2 * least")
-    counted = (lines.join(near.select(*LINE), LINE).groupBy(*LINE)
-               .agg(F.count_distinct("site").alias("sites"), F.count_distinct("copy").alias("copies"))
+    sketched = stored(lines.groupBy(*LINE).agg(
+        F.least(estimate("site"), estimate("document.text")).alias("spread"),
+        F.min(F.struct("document", "at")).alias("first")).filter("spread >= 0.8 * least"), "line-spread")
+    near = sketched.filter("spread <= 1.2 * least").select(
+        *LINE, F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    parts = lines.withColumn("part", F.pmod(F.xxhash64("document"), F.lit(PARTS)).cast("int"))
+    counted = (parts.join(near, [*LINE, "part"]).groupBy(*LINE)
+               .agg(F.count_distinct("site").alias("sites"), F.count_distinct("document.text").alias("copies"))
                .filter("sites >= least AND copies >= least"))
-    return sketched.filter("spread > 1.2 * least").select(*LINE).union(counted.select(*LINE))
+    sure = sketched.filter("spread > 1.2 * least")
+    return sure.union(sketched.join(counted, LINE, "left_semi").select(*sure.columns)).select(*LINE, "first")
 
 
 def without_positions(lines: Column, dropped: Column) -> Column:
@@ -68,9 +73,7 @@ def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: in
     """
     lines = stored(traced_lines(documents, site, min_words, min_sites, passage_sites), "lines")
     spread = stored(spread_lines(lines), "spread-lines")
-    found = lines.join(spread, LINE)
-    first = found.groupBy(*LINE).agg(F.min(F.struct("doc_id", "document", "at")).alias("first"))
-    dropped = (found.join(first, LINE).filter(F.struct("doc_id", "document", "at") != F.col("first"))
+    dropped = (lines.join(spread, LINE).filter(F.struct("document", "at") != F.col("first"))
                .groupBy("document").agg(F.array_sort(F.collect_set("at")).alias("_dropped")))
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
         F.array_join(without_positions(F.col("_lines"), F.col("_dropped")), "\n"))

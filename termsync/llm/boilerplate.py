@@ -7,7 +7,8 @@ copies of one document don't make all its lines look like boilerplate. A passage
 50 words never repeats by chance, so a smaller spread suffices for it.
 
 The first document (by id) that has a spread line keeps it; every other occurrence goes. Lines
-of fewer than ``min_words`` words say too little to be traced and stay. A NULL site counts for
+of fewer than ``min_words`` words, such as menu entries, may agree by chance, so they need more
+sites. Blank lines count for nothing. A NULL site counts for
 nothing; NULL and empty texts stay as they are; repeated documents are treated alike.
 """
 
@@ -24,16 +25,18 @@ PASSAGE_WORDS = 50
 PARTS = 32  # a line's occurrences are counted exactly in so many parts, so a very common one fills no task
 
 
-def traced_lines(documents: DataFrame, site: str, min_words: int, min_sites: int, passage_sites: int) -> DataFrame:
-    """document (key), site, at (line number from 0) and LINE of each traced line."""
+def traced_lines(documents: DataFrame, site: str, min_words: int, min_sites: int, passage_sites: int,
+                 short_sites: int) -> DataFrame:
+    """document (key), site, at (line number from 0) and LINE of each line that isn't blank."""
     lines = documents.select(
         document_key().alias("document"), F.col(site).alias("site"),
         F.posexplode_outer(F.split(whole("text"), "\n")).alias("at", "text"))
     line = F.trim("text")
     n_words = F.size(F.split(line, BLANKS))
-    return lines.filter(n_words >= min_words).select(
+    return lines.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
         "document", "site", "at", F.xxhash64(line).alias("line"), F.xxhash64(F.lit(1), line).alias("line_check"),
-        F.when(n_words > PASSAGE_WORDS, passage_sites).otherwise(min_sites).alias("least"))
+        F.when(n_words > PASSAGE_WORDS, passage_sites).when(n_words < min_words, short_sites)
+        .otherwise(min_sites).alias("least"))
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
@@ -65,13 +68,13 @@ def without_positions(lines: Column, dropped: Column) -> Column:
 
 
 def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: int = 5,
-                       min_words: int = 8, passage_sites: int = 3) -> DataFrame:
+                       min_words: int = 8, passage_sites: int = 3, short_sites: int = 8) -> DataFrame:
     """Every document without its boilerplate lines, and ``removed_lines``, how many went.
 
-    A line is boilerplate from ``min_sites`` sites on, a passage of over 50 words from
-    ``passage_sites`` on.
+    A line is boilerplate from ``min_sites`` sites on, one of fewer than ``min_words`` words from
+    ``short_sites`` on, and a passage of over 50 words from ``passage_sites`` on.
     """
-    lines = stored(traced_lines(documents, site, min_words, min_sites, passage_sites), "lines")
+    lines = stored(traced_lines(documents, site, min_words, min_sites, passage_sites, short_sites), "lines")
     spread = stored(spread_lines(lines), "spread-lines")
     dropped = (lines.join(spread, LINE).filter(F.struct("document", "at") != F.col("first"))
                .groupBy("document").agg(F.array_sort(F.collect_set("at")).alias("_dropped")))

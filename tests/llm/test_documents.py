@@ -115,6 +115,13 @@ def test_long_passages_count_as_boilerplate_sooner_than_short_lines(spark):
     assert all(got[r[0]] == r[1] for r in two_sites)
 
 
+def test_menu_lines_are_boilerplate_on_more_sites(spark):
+    rows = [(i, f"Home | News | Contact\n{prose(i, 9)}\n \nsee below" if i < 7 else f"Home | News | Contact\n{prose(i, 9)}\n ",
+             "en", f"site{i}") for i in range(8)]
+    got = {r["doc_id"]: r["text"] for r in boilerplate.remove_boilerplate(frame(spark, rows)).collect()}
+    assert got == {i: text if i == 0 else text.removeprefix("Home | News | Contact\n") for i, text, *_ in rows}
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"xx": "abcde", "yy": "aklmo", "zz": "ßéñaç"}
     rng = random.Random(1)

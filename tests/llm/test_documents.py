@@ -122,6 +122,16 @@ def test_menu_lines_are_boilerplate_on_more_sites(spark):
     assert got == {i: text if i == 0 else text.removeprefix("Home | News | Contact\n") for i, text, *_ in rows}
 
 
+@pytest.mark.parametrize("site", ["site1", None])
+def test_long_passages_go_on_a_single_site_and_over_several_lines(spark, site):
+    lines = [prose(600, 45), prose(601, 10), prose(602, 3)]
+    whole, broken = prose(603, 60), f"{lines[0]}\n{lines[1]}\n\n{lines[2]}"
+    short = f"{prose(604, 30)}\n{prose(605, 20)}"
+    rows = [(i, "\n".join([prose(i, 9), whole, prose(i + 50, 9), broken, prose(i + 99, 9), short]), "en", site) for i in range(6)]
+    got = {r["doc_id"]: r["text"] for r in boilerplate.remove_boilerplate(frame(spark, rows)).collect()}
+    assert got == {i: text if i == 0 else text.replace(f"{whole}\n", "").replace(f"{broken}\n", "") for i, text, *_ in rows}
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"xx": "abcde", "yy": "aklmo", "zz": "ßéñaç"}
     rng = random.Random(1)

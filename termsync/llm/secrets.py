@@ -80,17 +80,25 @@ def spans(documents: DataFrame, parts: tuple[Part, ...] = PARTS) -> DataFrame:
 def linked(found: DataFrame, reach: int = 200) -> DataFrame:
     """The strong spans, and the weak ones with their complementary parts in the same scope.
 
-    The scope of a span is ``reach`` characters before and after its start.
+    The scope of a span goes from ``reach`` characters before its start to as many after its end,
+    and holds every span that overlaps it, however long.
     """
-    scope = Window.partitionBy("document").orderBy("start").rangeBetween(-reach, reach)
+    before = Window.partitionBy("document").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("document").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def of_role(role: str, field: str):
+        return F.when(F.col("role") == role, F.col(field))
+
+    roles = ("secret", "identifier")
+    marked = found.withColumns({f"end_{r}": F.max(of_role(r, "end")).over(before) for r in roles}).withColumns(
+        {f"start_{r}": F.min(of_role(r, "start")).over(after) for r in roles})
 
     def near(role: str):
-        return F.max(F.col("role") == role).over(scope)
+        return F.coalesce(F.col(f"end_{role}") >= F.col("start") - reach, F.lit(False)) | F.coalesce(
+            F.col(f"start_{role}") <= F.col("end") + reach, F.lit(False))
 
-    marked = found.withColumns({f"near_{role}": near(role) for role in ("secret", "identifier")})
-    complete = ((F.col("role") == "identifier") | F.col("near_identifier")) & (
-        (F.col("role") == "secret") | F.col("near_secret"))
-    return marked.filter(~F.col("weak") | complete).drop("near_secret", "near_identifier")
+    complete = ((F.col("role") == "identifier") | near("identifier")) & ((F.col("role") == "secret") | near("secret"))
+    return marked.filter(~F.col("weak") | complete).select(*found.columns)
 
 
 def scan_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:

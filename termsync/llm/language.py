@@ -27,7 +27,6 @@ from termsync.llm.hashing import text_runs
 UNKNOWN = "und"
 BITS = 21  # of a code point
 DISCOUNT = 0.75
-MAX_TRIGRAMS = 400_000
 
 
 @lru_cache(maxsize=1)
@@ -185,13 +184,13 @@ def classify(documents: DataFrame, languages: Languages, kept: list[str]) -> Dat
     return documents.select(*dict.fromkeys([*kept, "text"])).mapInArrow(guess, schema)
 
 
-def learn_languages(documents: DataFrame, max_trigrams: int = MAX_TRIGRAMS, sample: int = 2000) -> Languages:
+def learn_languages(documents: DataFrame, sample: int = 2000) -> Languages:
     """Models of every value of ``lang`` in ``documents`` (lang, text).
 
-    Only the ``max_trigrams`` most frequent trigrams of all languages together are kept, which
-    bounds the models. The acceptance limits come from about ``sample`` of the documents.
+    Every trigram is kept, so the models grow with the letters in use and a rare language keeps
+    all of its own. The acceptance limits come from about ``sample`` of the documents.
     """
-    counts = trigram_counts(documents).orderBy(F.desc("n"), "lang", "trigram").limit(max_trigrams).toPandas()
+    counts = trigram_counts(documents).toArrow().to_pandas()
     names, models = [], []
     for name, rows in counts.groupby("lang"):
         names.append(name)

@@ -148,6 +148,14 @@ def test_language_of_held_out_texts(spark):
     assert language.classify(frame(spark, fresh[:2]), nothing, ["doc_id"]).filter("lang_pred = 'und'").count() == 2
 
 
+def test_a_rare_language_keeps_its_trigrams_beside_one_with_many_letters(spark):
+    rng = random.Random(2)
+    hot = "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(420_000))
+    models = language.learn_languages(frame(spark, [(1, hot, "hot"), (2, hot, "hot"), (3, "ñaçé ßañé", "rare")]))
+    assert models.names == ["hot", "rare"] and len(models.trigrams) > 419_000
+    assert language.classify(frame(spark, [(4, "ßaçé ñañé")]), models, ["doc_id"]).first()["lang_pred"] == "rare"
+
+
 def test_raked_weights_reach_every_target(spark):
     rows = [(i, prose(i, 20 + i % 30), "en" if i % 5 else None, f"s{i % 3}") for i in range(300)] + [(999, None, "en", "s1")]
     docs = mixing.with_tokens(mixing.with_topic(frame(spark, rows), 4))

@@ -7,7 +7,7 @@ models stand side by side in one sorted array of trigram codes, so one binary se
 languages.
 
 A result is marked as not accepted when even its own language explains the text worse than
-nearly all texts it was learnt from; the cut is measured on such texts. Texts that are NULL or
+nearly all texts it was learnt from; the cut is measured on all such texts. Texts that are NULL or
 have no letter are ``und``; documents without a language are classified, not learnt from.
 """
 
@@ -163,7 +163,7 @@ def classify(documents: DataFrame, languages: Languages, kept: list[str]) -> Dat
     schema = documents.select(*kept).schema.add("lang_pred", "string").add("score", "double").add(
         "nats", "double").add("accepted", "boolean")
     names = np.array([*languages.names, UNKNOWN], object)
-    limits = np.array([languages.limits.get(n, np.inf) for n in names])
+    limits = np.array([languages.limits.get(n, -np.inf) for n in names])
 
     def guess(batches):
         for batch in batches:
@@ -184,11 +184,12 @@ def classify(documents: DataFrame, languages: Languages, kept: list[str]) -> Dat
     return documents.select(*dict.fromkeys([*kept, "text"])).mapInArrow(guess, schema)
 
 
-def learn_languages(documents: DataFrame, sample: int = 2000) -> Languages:
+def learn_languages(documents: DataFrame) -> Languages:
     """Models of every value of ``lang`` in ``documents`` (lang, text).
 
     Every trigram is kept, so the models grow with the letters in use and a rare language keeps
-    all of its own. The acceptance limits come from about ``sample`` of the documents.
+    all of its own. The acceptance limits come from all documents that their own language explains
+    best; a language without any accepts nothing.
     """
     counts = trigram_counts(documents).toArrow().to_pandas()
     names, models = [], []
@@ -199,9 +200,7 @@ def learn_languages(documents: DataFrame, sample: int = 2000) -> Languages:
     table = np.array([m.log_p(trigrams) for m in models])
     languages = Languages(names, models, trigrams, table, {})
     if names:
-        share = min(1.0, sample / max(1, documents.count()))
-        some = documents.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-        limits = classify(some, languages, ["lang"]).filter("lang = lang_pred").groupBy("lang").agg(
+        limits = classify(documents, languages, ["lang"]).filter("lang = lang_pred").groupBy("lang").agg(
             F.percentile_approx("nats", 0.995).alias("limit")).collect()
         languages.limits = {r["lang"]: r["limit"] * 1.1 for r in limits}
     return languages

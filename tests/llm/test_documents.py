@@ -156,6 +156,14 @@ def test_a_rare_language_keeps_its_trigrams_beside_one_with_many_letters(spark):
     assert language.classify(frame(spark, [(4, "ßaçé ñañé")]), models, ["doc_id"]).first()["lang_pred"] == "rare"
 
 
+def test_a_rare_language_rejects_noise_in_a_large_corpus(spark):
+    common = spark.range(60_000).select(F.lit("common").alias("lang"), F.concat(F.lit("abc bad cab "), "id").alias("text"))
+    rare = spark.createDataFrame([("rare", "ñaçé ñaçé ñaçé ñaçé")], "lang string, text string")
+    models = language.learn_languages(common.union(rare))
+    got = language.classify(frame(spark, [(1, "ñaçé ñaçé"), (2, "ééñ ççñ ñéé")]), models, ["doc_id"]).orderBy("doc_id").collect()
+    assert [(r["lang_pred"], r["accepted"]) for r in got] == [("rare", True), ("rare", False)]
+
+
 def test_raked_weights_reach_every_target(spark):
     rows = [(i, prose(i, 20 + i % 30), "en" if i % 5 else None, f"s{i % 3}") for i in range(300)] + [(999, None, "en", "s1")]
     docs = mixing.with_tokens(mixing.with_topic(frame(spark, rows), 4))

@@ -12,6 +12,9 @@ two sets about as often as the sets overlap. Then:
    which drops clear misses, and the rest is confirmed on the full shingle sets.
 4. The search is repeated against the classes with most links, which edited copies have in common.
 5. Confirmed links are joined to components by passing on the smallest label.
+6. An exact search finds every link that still joins two components. Two sets as similar as asked
+   for share one of their first shingles in any common order, so only those are compared. The
+   order puts common shingles last. The searches before it only save it work.
 
 A text of one to four words is a single shingle. Texts without words have no shingles and are
 linked with nothing. NULL ids can't name a component unless no member has an id; repeated rows
@@ -33,6 +36,7 @@ SHINGLE = 5
 BANDS, PER_BAND = 20, 4
 REGISTERS = BANDS * PER_BAND
 SPACING = 1.001  # ratio between two register steps
+COMMON, MOST_COMMON = 20, 500_000  # from how many texts on a shingle comes last in order, and how many such are known
 FACTORS = mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -206,6 +210,76 @@ def components(pairs: DataFrame) -> DataFrame:
             return labels
 
 
+def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of common shingles, and their counts; those that stand only once in a batch of texts aren't counted there.
+
+    They only set an order, so a shingle that is left out costs time but changes no result.
+    """
+    def count(batches):
+        for batch in batches:
+            found = list(shingle_sets(batch.column("text")))
+            if found:
+                shingles, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingles[n > 1].astype(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+
+    counts = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    common = counts.filter(F.col("n") >= COMMON).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toArrow()
+    shingles = common["shingle"].to_numpy().astype(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], common["n"].to_numpy()[order]
+
+
+def first_shingles(documents: DataFrame, percent: int) -> DataFrame:
+    """document, n and first: so many shingles that sets of ``percent`` similarity share one of them."""
+    common, counts = common_shingles(documents)
+    schema = documents.select(document_key().alias("document")).schema.add("n", "long").add("first", T.ArrayType(T.LongType()))
+
+    def first(batches):
+        for batch in batches:
+            sizes, firsts = [], []
+            for found in shingle_sets(batch.column("text")):
+                often, n = np.zeros(len(found), np.int64), len(found)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, found), len(common) - 1)
+                    often = np.where(common[at] == found, counts[at], 0)
+                rarest = found[np.argsort(often, kind="stable")]
+                sizes.append(n)
+                firsts.append(rarest[:n - -(-percent * n // 100) + 1].astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("document"), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))], schema.names)
+
+    return documents.select(document_key().alias("document"), "text").mapInArrow(first, schema)
+
+
+def joining_links(members: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of components that a link joins; ``members`` are node, document and component.
+
+    Shingles that stand in one component only are dropped first, and the rest is paired by
+    component, so a large group isn't compared with itself.
+    """
+    firsts = stored(members.join(first_shingles(documents, percent), "document").select(
+        "node", "component", "n", "first"), "first-shingles")
+    rows = firsts.select("node", "component", "n", F.explode("first").alias("shingle"))
+    group = F.xxhash64("component")
+    shared = stored(rows.groupBy("shingle").agg(F.min(group).alias("low"), F.max(group).alias("high"))
+                    .filter("low != high").select("shingle"), "shared-shingles")
+    grouped = stored(rows.join(shared, "shingle").groupBy("shingle", "component").agg(
+        F.collect_set(F.struct("node", "n")).alias("nodes")), "shared-groups")
+    pairs = (grouped.toDF("shingle", "left", "lefts").join(grouped.toDF("shingle", "right", "rights"), "shingle")
+             .filter(F.col("left") < F.col("right")).select("left", "right", F.explode("lefts").alias("x"), "rights")
+             .select("left", "right", "x", F.explode("rights").alias("y"))
+             .filter(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    pairs = stored(pairs, "joining-pairs")
+    used = pairs.select(F.explode(F.array("a", "b")).alias("shingle_set")).distinct()
+    sets = stored(full_sets(used, members.withColumnRenamed("node", "shingle_set"), documents), "shingle-sets")
+    found = confirmed_links(pairs, sets, percent)
+    for side in ("a", "b"):
+        found = found.join(members.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side)
+    return found.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """One row per document: document (key), doc_id, n_shingles, component_id, kept.
 
@@ -218,8 +292,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         F.any_value("n_shingles").alias("n_shingles"), F.any_value("registers").alias("registers"),
         F.any_value("bands").alias("bands")), "classes")
     groups = components(links(classes, documents, percent))
-    members = classes.select(F.col("shingle_set").alias("node"), "first_id").join(groups, "node", "left").select(
-        "node", "first_id", F.coalesce("component", "node").alias("component"))
+    members = stored(classes.select(F.col("shingle_set").alias("node"), "first_id", "document").join(
+        groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "members")
+    joined_groups = components(joining_links(members, documents, percent)).toDF("component", "whole")
+    members = members.join(joined_groups, "component", "left").select(
+        "node", "first_id", F.coalesce("whole", "component").alias("component"))
     named = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     names = members.join(named, "component").select(F.col("node").alias("shingle_set"), "component_id")
     doc_id = F.col("document.id")

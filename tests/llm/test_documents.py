@@ -41,8 +41,11 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_near_duplicates_match_all_pairs(spark, percent):
+@pytest.mark.parametrize(("percent", "banded"), [(80, True), (85, True), (85, False)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, percent, banded):
+    if not banded:  # whatever the search by bands misses is still found
+        search = near_duplicates.candidate_pairs
+        monkeypatch.setattr(near_duplicates, "candidate_pairs", lambda *args: search(*args).limit(0))
     rng, texts = random.Random(3), list(ODD_TEXTS)
     for family in range(6):
         base = prose(family + 50, 150).split()

@@ -12,10 +12,12 @@ from termsync.llm import (
     licenses,
     mixing,
     near_duplicates,
+    near_vectors,
     quality,
     quality_rules,
     secrets,
     toxicity,
+    whitening,
 )
 from termsync.llm.text import in_fold
 
@@ -107,3 +109,13 @@ def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics come closer to even shares."""
     drawn = mixing.mix(read(spark, root, "documents"))
     return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "weight", "copies")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the four components with most variance."""
+    return whitening.whiten(read(spark, root, "embeddings"))
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of nearly equal vectors that every embedding belongs to."""
+    return near_vectors.near_vectors(read(spark, root, "embeddings"))

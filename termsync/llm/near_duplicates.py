@@ -25,18 +25,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termsync.llm.hashing import BLANK_SEPARATED, joined, mixed, within_text, word_runs
-from termsync.llm.text import document_key, stored
+from termsync.llm.text import document_key, keeps_columns, stored
 
 SHINGLE = 5
 BANDS, PER_BAND = 20, 4
 REGISTERS = BANDS * PER_BAND
 SPACING = 1.001  # ratio between two register steps
-COMMON, MOST_COMMON = 20, 500_000  # from how many texts on a shingle comes last in order, and how many such are known
+SLOTS = 1 << 20  # size of the table that counts shingles
+FILTER_BITS = 1 << 24
+PART = 1000  # members of a component that are kept together in one row
 FACTORS = mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -153,10 +155,26 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame, least: float) -> DataFram
     return pairs.mapInArrow(keep, "a binary, b binary")
 
 
+def only_needed(documents: DataFrame, needed: DataFrame) -> DataFrame:
+    """The documents (key ``document`` and text) without most of those whose key isn't in ``needed``.
+
+    A Bloom filter of FILTER_BITS bits, whatever the number of keys, goes to every task, so that texts
+    nobody asked for aren't shuffled.
+    """
+    def bit(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+
+    words = needed.select(bit("document").alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(bit % 64 AS INT))")).alias("bits"))
+    keyed = documents.select(document_key().alias("document"), "text").withColumn("bit", bit("document"))
+    return (keyed.join(F.broadcast(words), F.floor(F.col("bit") / 64) == F.col("word"))
+            .filter("getbit(bits, CAST(bit % 64 AS INT)) = 1").select("document", "text"))
+
+
 def full_sets(used: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
     """shingle_set and its shingles, computed again from one document of each class."""
-    texts = classes.join(used, "shingle_set").select("shingle_set", "document").join(
-        documents.select(document_key().alias("document"), "text"), "document").select("shingle_set", "text")
+    needed = stored(classes.join(used, "shingle_set").select("shingle_set", "document"), "needed-documents")
+    texts = needed.join(only_needed(documents, needed), "document").select("shingle_set", "text")
 
     def whole_sets(batches):
         for batch in batches:
@@ -210,40 +228,41 @@ def components(pairs: DataFrame) -> DataFrame:
             return labels
 
 
-def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of common shingles, and their counts; those that stand only once in a batch of texts aren't counted there.
+def slots(shingles: np.ndarray) -> np.ndarray:
+    """The place of each shingle in a table of SLOTS counts."""
+    return (shingles >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
+
 
-    They only set an order, so a shingle that is left out costs time but changes no result.
+def shingle_counts(documents: DataFrame) -> np.ndarray:
+    """About how many texts hold the shingles of each slot.
+
+    Every task adds up all its texts in a table of this size and passes on the slots well above its average.
     """
     def count(batches):
+        table = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            found = list(shingle_sets(batch.column("text")))
-            if found:
-                shingles, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingles[n > 1].astype(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+            for found in shingle_sets(batch.column("text")):
+                np.add.at(table, slots(found), 1)
+        often = np.flatnonzero(table > 1 + 2 * table.sum() // SLOTS)
+        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(table[often])], ["slot", "n"])
 
-    counts = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = counts.filter(F.col("n") >= COMMON).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toArrow()
-    shingles = common["shingle"].to_numpy().astype(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], common["n"].to_numpy()[order]
+    found = documents.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
 def first_shingles(documents: DataFrame, percent: int) -> DataFrame:
     """document, n and first: so many shingles that sets of ``percent`` similarity share one of them."""
-    common, counts = common_shingles(documents)
+    counts = shingle_counts(documents)
     schema = documents.select(document_key().alias("document")).schema.add("n", "long").add("first", T.ArrayType(T.LongType()))
 
     def first(batches):
         for batch in batches:
             sizes, firsts = [], []
             for found in shingle_sets(batch.column("text")):
-                often, n = np.zeros(len(found), np.int64), len(found)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, found), len(common) - 1)
-                    often = np.where(common[at] == found, counts[at], 0)
-                rarest = found[np.argsort(often, kind="stable")]
+                n = len(found)
+                rarest = found[np.argsort(counts[slots(found)], kind="stable")]
                 sizes.append(n)
                 firsts.append(rarest[:n - -(-percent * n // 100) + 1].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -256,21 +275,29 @@ def joining_links(members: DataFrame, documents: DataFrame, percent: int) -> Dat
     """Pairs (a, b) of components that a link joins; ``members`` are node, document and component.
 
     Shingles that stand in one component only are dropped first, and the rest is paired by
-    component, so a large group isn't compared with itself.
+    component, so a large group isn't compared with itself. If c first shingles are shared, the sets have
+    no more than c shingles in common and those that come after the first ones of either set; most pairs
+    can't reach the similarity any more and are dropped before any full set is read.
     """
-    firsts = stored(members.join(first_shingles(documents, percent), "document").select(
-        "node", "component", "n", "first"), "first-shingles")
-    rows = firsts.select("node", "component", "n", F.explode("first").alias("shingle"))
+    parts = F.ceil(F.count("*") / PART).alias("parts")
+    split = members.join(members.groupBy("component").agg(parts), "component").select(
+        "document", "node", "component", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+    firsts = stored(split.join(first_shingles(documents, percent), "document").select(
+        "node", "component", "part", "n", "first"), "first-shingles")
+    rows = firsts.select("node", "component", "part", "n", F.explode("first").alias("shingle"))
     group = F.xxhash64("component")
     shared = stored(rows.groupBy("shingle").agg(F.min(group).alias("low"), F.max(group).alias("high"))
                     .filter("low != high").select("shingle"), "shared-shingles")
-    grouped = stored(rows.join(shared, "shingle").groupBy("shingle", "component").agg(
-        F.collect_set(F.struct("node", "n")).alias("nodes")), "shared-groups")
+    grouped = stored(rows.join(shared, "shingle").groupBy("shingle", "component", "part").agg(
+        F.collect_set(F.struct("node", "n")).alias("nodes")).drop("part"), "shared-groups")
+    most_after = F.ceil(F.lit(percent) * F.greatest("x.n", "y.n") / 100) - 1
     pairs = (grouped.toDF("shingle", "left", "lefts").join(grouped.toDF("shingle", "right", "rights"), "shingle")
-             .filter(F.col("left") < F.col("right")).select("left", "right", F.explode("lefts").alias("x"), "rights")
-             .select("left", "right", "x", F.explode("rights").alias("y"))
+             .filter(F.col("left") < F.col("right")).select(F.explode("lefts").alias("x"), "rights")
+             .select("x", F.explode("rights").alias("y"))
              .filter(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+             .groupBy("x", "y").agg(F.count("*").alias("shared"))
+             .filter((100 + percent) * (F.col("shared") + most_after) >= percent * (F.col("x.n") + F.col("y.n")))
+             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
     pairs = stored(pairs, "joining-pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("shingle_set")).distinct()
     sets = stored(full_sets(used, members.withColumnRenamed("node", "shingle_set"), documents), "shingle-sets")
@@ -306,6 +333,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+@keeps_columns
 def without_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """One document of each group, with all its columns; equal rows count as one document."""
     kept = near_duplicates(documents, percent).filter("kept").select("document").distinct()

@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from documents import ODD_TEXTS, SCHEMA, alnum_words, ascii_lower, blank_words, frame
+from documents import COMMON, ODD_TEXTS, SCHEMA, alnum_words, ascii_lower, blank_words, frame
 from pyspark.sql import functions as F
 
 from termsync.llm import benchmark_overlap, boilerplate, language, mixing, near_duplicates, quality, toxicity
@@ -69,6 +69,27 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, percent, banded):
         " long", "").replace(" string", "").split(", ")
 
 
+@pytest.mark.parametrize("rows_at_once", ["1", "10000"])
+def test_texts_with_a_common_template_form_few_pairs(spark, monkeypatch, rows_at_once):
+    texts = [f"{COMMON} {COMMON} {COMMON} {prose(i, 30)}" for i in range(200)]
+    sizes, store = {}, near_duplicates.stored
+
+    def counted(df, label):
+        out = store(df, label)
+        sizes[label] = out.count()
+        return out
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows_at_once)
+    try:
+        got = near_duplicates.near_duplicates(frame(spark, enumerate(texts)))
+        assert got.filter("kept").count() == 200 and sizes["joining-pairs"] == 0 and sizes["shared-groups"] < 2000
+    finally:
+        spark.conf.set(setting, before)
+
+
 def plain_overlap(text, items):
     words, hit, found = alnum_words(text), set(), set()
     for item_id, item in items:
@@ -176,6 +197,11 @@ def test_raked_weights_reach_every_target(spark):
     for margin in mixing.MARGINS:
         sums = [r["t"] for r in fitted.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("weight")).alias("t")).collect()]
         assert max(sums) < 1.05 * min(sums)
+    assert fitted.first()["gap"] <= 0.01
+    one_source = docs.filter("source = 's1' OR lang IS NULL AND source = 's0'")  # can't reach even shares in both
+    torn = mixing.token_cells(one_source)
+    assert mixing.rake(torn, {m: torn.select(m).distinct().withColumn("target", F.when(
+        F.col(m)[m] == "s0", 9.0).otherwise(1.0)) for m in ("source", "lang")}).first()["gap"] > 0.01
     drawn = mixing.draw(docs, fitted)
     assert drawn.count() > 150 and drawn.filter("abs(copies - weight) >= 1 or doc_id = 999").count() == 0
     assert mixing.mix(frame(spark, [])).count() == 0

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsync.llm.text import alnum_words, document_key, whole
+from termsync.llm.text import alnum_words, document_key, keeps_columns, whole
 
 WINDOW_WORDS = 13
 MAX_WINDOWS = 200_000
@@ -90,6 +90,7 @@ def overlap(documents: DataFrame, items: DataFrame, min_share: float = 0.05,
                     ((hit > 0) & (hit >= F.col("n_words") * F.lit(min_share))).alias("contaminated")))
 
 
+@keeps_columns
 def without_benchmark_documents(documents: DataFrame, items: DataFrame, min_share: float = 0.05) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
     bad = overlap(documents, items, min_share).filter("contaminated").select("document").distinct()

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsync.llm.text import BLANKS, document_key, stored, whole
+from termsync.llm.text import BLANKS, document_key, keeps_columns, stored, whole
 
 # A line is known by a 128-bit hash; ``least`` is the spread that makes it boilerplate.
 LINE = ["line", "line_check", "least"]
@@ -128,6 +128,7 @@ def without_positions(lines: Column, dropped: Column) -> Column:
         lines, F.get(cuts, i) + 2, F.get(cuts, i + 1) - F.get(cuts, i) - 1)))
 
 
+@keeps_columns
 def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: int = 5,
                        min_words: int = 8, passage_sites: int = 3, short_sites: int = 8,
                        passage_texts: int = 5) -> DataFrame:
@@ -154,3 +155,10 @@ def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: in
             .withColumn("_lines", F.when(F.col("_dropped").isNotNull(), F.split("text", "\n")))
             .select(*(text.alias(c) if c == "text" else F.col(c) for c in documents.columns),
                     F.coalesce(F.size("_dropped"), F.lit(0)).alias("removed_lines")))
+
+
+@keeps_columns
+def without_boilerplate(documents: DataFrame) -> DataFrame:
+    """The documents without their boilerplate lines; those that held nothing else go."""
+    left = (F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return remove_boilerplate(documents).filter(left).drop("removed_lines")

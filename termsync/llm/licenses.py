@@ -5,7 +5,7 @@ words of every document is hashed and joined to the places where templates have
 hit votes for a diagonal: the word at which the template would begin. A name stands where all
 its pairs vote for one diagonal. Inside a longer notice, inserted or lost words move the votes
 to neighbouring diagonals, so these are merged, and the notice counts as found if enough of
-its pairs stand within one merged group.
+its different pairs stand there. A phrase of it, however often repeated, is not the notice.
 
 NULL and empty texts have no words and no labels; repeated documents get equal results.
 """
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from termsync.llm.benchmark_overlap import word_grams
 from termsync.llm.text import alnum_words, document_key, whole
 
+SHIFT = 10  # words that edits may add to a notice or take from it
+
 # Names of licenses: label, words.
 NAMES = [
     ("gpl", "gnu general public license"),
@@ -60,7 +62,7 @@ def license_templates(spark: SparkSession, names=NAMES, notices=NOTICES) -> Data
 
 
 def diagonal_votes(documents: DataFrame, templates: DataFrame) -> DataFrame:
-    """document, template, label, is_name, pairs (of the template), diagonal, votes.
+    """document, template, label, is_name, pairs (of the template), diagonal, places (with a vote for it).
 
     The templates are broadcast: they are the caller's list of license texts, not data.
     """
@@ -72,25 +74,22 @@ def diagonal_votes(documents: DataFrame, templates: DataFrame) -> DataFrame:
             .select("document", "template", "label", "is_name", "pairs", "place",
                     (F.col("at") - F.col("place")).alias("diagonal")))
     return (hits.groupBy("document", "template", "label", "is_name", "pairs", "diagonal")
-            .agg(F.count_distinct("place").alias("votes")))
+            .agg(F.collect_set("place").alias("places")))
 
 
-def found_places(votes: DataFrame, min_share: float = 0.6, slack: float = 0.1, min_votes: int = 3) -> DataFrame:
+def found_places(votes: DataFrame, min_share: float = 0.6, min_votes: int = 3) -> DataFrame:
     """document, label, is_name, at, share: names that stand whole, and notices found in good part.
 
-    Diagonals of a notice less than ``slack`` of its length apart are merged, and at least
-    ``min_share`` of its pairs must then stand together. Its diagonals with fewer than
-    ``min_votes`` votes are chance and don't count. Each place of a name stands for itself.
+    Diagonals of a notice up to ``SHIFT`` words apart are merged, which keeps its pairs nearly in order.
+    At least ``min_share`` of them must stand there, and each counts once however often it is repeated.
+    Diagonals with fewer than ``min_votes`` votes are chance and don't count.
     """
-    by_template = Window.partitionBy("document", "template").orderBy("diagonal")
-    apart = F.col("is_name") | F.coalesce(
-        F.col("diagonal") - F.lag("diagonal").over(by_template) > F.ceil(F.col("pairs") * slack), F.lit(True))
-    merged = (votes.filter(F.col("votes") >= F.when(F.col("is_name"), F.col("pairs")).otherwise(min_votes))
-              .withColumn("apart", apart.cast("int")).withColumn("part", F.sum("apart").over(by_template)))
-    return (merged.groupBy("document", "template", "label", "is_name", "pairs", "part")
-            .agg(F.min("diagonal").alias("at"), F.sum("votes").alias("votes"))
-            .withColumn("share", F.least(F.col("votes") / F.col("pairs"), F.lit(1.0)))
-            .filter(F.col("share") >= min_share).select("document", "label", "is_name", "at", "share"))
+    names = votes.filter(F.col("is_name") & (F.size("places") == F.col("pairs"))).withColumn("share", F.lit(1.0))
+    close = Window.partitionBy("document", "template").orderBy("diagonal").rangeBetween(0, SHIFT)
+    found = F.size(F.array_distinct(F.flatten(F.collect_list("places").over(close))))
+    notices = votes.filter(~F.col("is_name") & (F.size("places") >= min_votes)).withColumn("share", found / F.col("pairs"))
+    return names.union(notices.filter(F.col("share") >= min_share)).select(
+        "document", "label", "is_name", F.col("diagonal").alias("at"), "share")
 
 
 def scan_licenses(documents: DataFrame, templates: DataFrame, min_share: float = 0.6) -> DataFrame:

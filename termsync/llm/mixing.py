@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsync.llm.text import document_key, stored, whole
+from termsync.llm.text import document_key, keeps_columns, stored, whole
 
 MARGINS = ("source", "lang", "topic")
 
@@ -49,11 +49,12 @@ def evened_shares(cells: DataFrame, margin: str, power: float) -> DataFrame:
     return cells.groupBy(margin).agg((F.sum("tokens") ** power).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.01, max_rounds: int = 15) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.01, max_rounds: int = 100) -> DataFrame:
     """``cells`` with ``weight``, the times each of its tokens is to be taken.
 
     ``targets`` gives for each margin a table of (margin, target): the wanted share, in any unit.
-    Stops when every margin is within ``tolerance`` of its targets.
+    Stops when every margin is within ``tolerance`` of its targets, or when they can't be reached together and
+    further rounds no longer bring them closer. ``gap`` is the share by which a margin still misses its target.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     scaled = {}
@@ -61,7 +62,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
         target = cells.select(margin).distinct().join(target, margin)
         whole_target = target.agg(F.sum("target")).first()[0] or 1.0
         scaled[margin] = stored(target.select(margin, (F.col("target") * total / whole_target).alias("target")), "targets")
-    fitted = cells.withColumn("mass", F.col("tokens"))
+    fitted, gap = cells.withColumn("mass", F.col("tokens")), float("inf")
     for _ in range(max_rounds):
         off = F.lit(0.0)
         for margin, target in scaled.items():
@@ -72,24 +73,25 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
             fitted = fitted.withColumn("mass", F.col("mass") * F.col("factor")).withColumnRenamed("factor", f"off_{margin}")
             fitted = fitted.withColumn(f"off_{margin}", F.col(f"off_{margin}") - 1)
         fitted = stored(fitted.withColumn("off", off).drop(*(f"off_{m}" for m in scaled)), "weights")
-        worst = fitted.agg(F.max("off")).first()[0]
+        before, gap = gap, fitted.agg(F.max("off")).first()[0] or 0.0
         fitted = fitted.drop("off")
-        if (worst or 0.0) <= tolerance:
+        if gap <= tolerance or gap > 0.99 * before:
             break
-    return fitted.withColumn("weight", F.col("mass") / F.col("tokens")).drop("mass")
+    return fitted.withColumn("weight", F.col("mass") / F.col("tokens")).withColumn("gap", F.lit(gap)).drop("mass")
 
 
 def draw(documents: DataFrame, cells: DataFrame, margins=MARGINS) -> DataFrame:
-    """The documents drawn, with ``weight`` and ``copies``: how often each is to be taken."""
+    """The documents drawn, with ``weight``, ``gap`` and ``copies``: how often each is to be taken."""
     keyed = documents.filter("n_tokens > 0").withColumns({f"_{m}": F.struct(m) for m in margins})
-    weights = cells.select(*(F.col(m).alias(f"_{m}") for m in margins), "weight")
+    weights = cells.select(*(F.col(m).alias(f"_{m}") for m in margins), "weight", "gap")
     chance = F.pmod(F.xxhash64(F.lit(7), document_key()), F.lit(1_000_000_007)) / 1_000_000_007.0
     whole_copies = F.floor("weight")
     copies = (whole_copies + (chance < F.col("weight") - whole_copies).cast("long")).alias("copies")
-    return (keyed.join(weights, [f"_{m}" for m in margins]).select(*documents.columns, "weight", copies)
+    return (keyed.join(weights, [f"_{m}" for m in margins]).select(*documents.columns, "weight", "gap", copies)
             .filter("copies > 0"))
 
 
+@keeps_columns
 def mix(documents: DataFrame, power: float = 0.7) -> DataFrame:
     """A sample of about the corpus's size whose sources, languages and topics are evened out."""
     measured = with_tokens(documents if "topic" in documents.columns else with_topic(documents))

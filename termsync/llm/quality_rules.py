@@ -139,12 +139,16 @@ def learn_rules(labelled: DataFrame, max_rules: int = 6, max_conditions: int = 3
                 min_precision: float = 0.95, min_covered: int = 5) -> list[list[Condition]]:
     """Rules for bad documents from rows with the counts and ``bad`` (1 or 0), in order.
 
-    A third of the rows, chosen by their hash, serves only for pruning and accepting rules.
+    A third of the rows, chosen by their hash and another one each time, serves only for pruning and
+    accepting a rule. Where a rule fails there, the rows it covers are left out of growing the next ones.
     """
-    rows = labelled.withColumn("prune", F.pmod(F.xxhash64(*COUNTS), F.lit(3)) == 0)
-    thresholds, rules = _thresholds(rows, steps), []
-    for _ in range(max_rules):
-        grown, left = [], rows.filter(~F.col("prune"))
+    rows = labelled.withColumn("fold", F.pmod(F.xxhash64(*COUNTS), F.lit(3)))
+    thresholds, rules, failed = _thresholds(rows, steps), [], []
+    for attempt in range(2 * max_rules):
+        held_out = F.col("fold") == attempt % 3
+        grown, left = [], rows.filter(~held_out)
+        for rule in failed:
+            left = left.filter(~holds(rule))
         while len(grown) < max_conditions:
             (bad, n), = _shares(left, [grown])
             if not bad or bad / n >= min_precision + (1 - min_precision) / 2:
@@ -156,13 +160,16 @@ def learn_rules(labelled: DataFrame, max_rules: int = 6, max_conditions: int = 3
         if not grown:
             break
         prefixes = [grown[:i + 1] for i in range(len(grown))]
-        found = _shares(rows.filter("prune"), prefixes)
+        found = _shares(rows.filter(held_out), prefixes)
         good = [(bad, -len(rule), rule) for rule, (bad, n) in zip(prefixes, found, strict=True)
                 if n >= min_covered and bad >= min_precision * n]
-        if not good:
+        if good:
+            rules.append(max(good, key=lambda x: x[:2])[2])
+            rows = rows.filter(~holds(rules[-1]))
+        else:
+            failed.append(grown)
+        if len(rules) == max_rules:
             break
-        rules.append(max(good, key=lambda x: x[:2])[2])
-        rows = rows.filter(~holds(rules[-1]))
     return rules
 
 

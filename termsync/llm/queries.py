@@ -108,7 +108,7 @@ def language_guesses(spark: SparkSession, root: str) -> DataFrame:
 def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics come closer to even shares."""
     drawn = mixing.mix(read(spark, root, "documents"))
-    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "weight", "copies")
+    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "weight", "gap", "copies")
 
 
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,9 @@ anything but ASCII white space. A NULL text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,30 @@ from termsync.session import new_work_dir
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NOT_ALNUM = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BLANKS = r"[\x20\x09-\x0D]+"
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "topic")
+
+
+def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets an operator on documents return all their columns, whatever their names.
+
+    The operator sees DOCUMENT_COLUMNS, the columns that its arguments name, and all others in a
+    single one. A new column whose name is taken gets an underscore at its end.
+    """
+    @wraps(operator)
+    def run(documents: DataFrame, *args, **named) -> DataFrame:
+        seen = {*DOCUMENT_COLUMNS, *(a for a in (*args, *named.values()) if isinstance(a, str))}
+        columns = {c: F.col(f"`{c.replace('`', '``')}`") for c in documents.columns}
+        others = [columns[c] for c in columns if c not in seen]
+        packed = documents.select(*(columns[c] for c in columns if c in seen), F.struct(F.lit(0).alias("_"), *others).alias("others_"))
+        found = operator(packed, *args, **named)
+        new = {c: c for c in found.columns if c not in packed.columns}
+        for c in new:
+            while new[c] in columns:
+                new[c] += "_"
+        return found.select(*(columns[c] if c in seen else F.col("others_").getField(c).alias(c) for c in columns),
+                            *(F.col(c).alias(name) for c, name in new.items()))
+
+    return run
 
 
 def whole(text) -> Column:

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termsync.llm.hashing import ALNUM_WORDS, WordRun, joined, within_text
 from termsync.llm.linear import Model, Settings, fit_labelled, score_documents, slots_of
+from termsync.llm.text import keeps_columns
 
 
 def word_and_skip_grams(run: WordRun) -> tuple[np.ndarray, np.ndarray]:
@@ -37,3 +39,9 @@ def score_toxicity(documents: DataFrame, model: Model, kept: list[str],
                    settings: Settings = TOXICITY) -> DataFrame:
     """``kept`` columns and ``score``, the probability that the document is toxic."""
     return score_documents(documents, model, settings, kept)
+
+
+@keeps_columns
+def without_toxic_documents(documents: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
+    """The documents with a score below ``limit``."""
+    return score_toxicity(documents, model, documents.columns).filter(F.col("score") < limit).drop("score")

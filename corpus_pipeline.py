@@ -19,13 +19,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents scored below one half for toxicity, by a model of all labels."""
     labels = read(spark, root, "labels").select("doc_id", F.col("toxic").alias("label"))
     model = toxicity.fit_toxicity(docs, labels)
-    return toxicity.score_toxicity(docs, model, docs.columns).filter("score < 0.5").drop("score")
+    return toxicity.without_toxic_documents(docs, model)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the lines that many sites share; a document of nothing else goes."""
-    cleaned = boilerplate.remove_boilerplate(docs)
-    return cleaned.filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("removed_lines")
+    return boilerplate.without_boilerplate(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -276,8 +276,8 @@ def joining_links(members: DataFrame, documents: DataFrame, percent: int) -> Dat
 
     Shingles that stand in one component only are dropped first, and the rest is paired by
     component, so a large group isn't compared with itself. If c first shingles are shared, the sets have
-    no more than c shingles in common and those that come after the first ones of either set; most pairs
-    can't reach the similarity any more and are dropped before any full set is read.
+    no more than c shingles in common and those that come after the first ones of either set. Most pairs of
+    components, and then of sets, can't reach the similarity any more and are dropped before a full set is read.
     """
     parts = F.ceil(F.count("*") / PART).alias("parts")
     split = members.join(members.groupBy("component").agg(parts), "component").select(
@@ -289,15 +289,52 @@ def joining_links(members: DataFrame, documents: DataFrame, percent: int) -> Dat
     shared = stored(rows.groupBy("shingle").agg(F.min(group).alias("low"), F.max(group).alias("high"))
                     .filter("low != high").select("shingle"), "shared-shingles")
     grouped = stored(rows.join(shared, "shingle").groupBy("shingle", "component", "part").agg(
-        F.collect_set(F.struct("node", "n")).alias("nodes")).drop("part"), "shared-groups")
-    most_after = F.ceil(F.lit(percent) * F.greatest("x.n", "y.n") / 100) - 1
-    pairs = (grouped.toDF("shingle", "left", "lefts").join(grouped.toDF("shingle", "right", "rights"), "shingle")
-             .filter(F.col("left") < F.col("right")).select(F.explode("lefts").alias("x"), "rights")
-             .select("x", F.explode("rights").alias("y"))
-             .filter(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-             .groupBy("x", "y").agg(F.count("*").alias("shared"))
-             .filter((100 + percent) * (F.col("shared") + most_after) >= percent * (F.col("x.n") + F.col("y.n")))
-             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+        F.collect_set(F.struct("node", "n")).alias("nodes")), "shared-groups")
+
+    def reachable(shared, x, y, after):
+        """Whether sets of x and y shingles can be similar enough if they share so many of their first ones."""
+        return (100 + percent) * (shared + after) >= percent * (x + y)
+
+    def after(x: str, y: str) -> Column:
+        return F.ceil(F.lit(percent) * F.greatest(x, y) / 100) - 1
+
+    sizes = firsts.groupBy("component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    places = grouped.select("shingle", "component").distinct()
+    close = places.toDF("shingle", "left").join(places.toDF("shingle", "right"), "shingle").filter(
+        F.col("left") < F.col("right")).groupBy("left", "right").agg(F.count("*").alias("shared"))
+    for side in ("left", "right"):
+        close = close.join(sizes.toDF(side, f"{side}_least", f"{side}_most"), side)
+    ends = [reachable(F.col("shared"), F.col(x), F.col(y), after(x, y))
+            for x in ("left_least", "left_most") for y in ("right_least", "right_most")]
+    close = stored(close.filter((100 * F.col("left_most") >= percent * F.col("right_least"))
+                                & (100 * F.col("right_most") >= percent * F.col("left_least"))
+                                & (ends[0] | ends[1] | ends[2] | ends[3])).select("left", "right"), "close-groups")
+    lists = (grouped.toDF("shingle", "left", "left_part", "lefts").join(close, "left")
+             .join(grouped.toDF("shingle", "right", "right_part", "rights"), ["shingle", "right"])
+             .groupBy("left", "left_part", "right", "right_part").agg(F.collect_list(F.struct("lefts", "rights")).alias("shared"))
+             .select("shared"))
+
+    def holders(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The sets in the lists of all shingles, their sizes, and which of them holds which shingle."""
+        nodes, n = lists.flatten().flatten()
+        nodes = nodes.dictionary_encode()
+        row = nodes.indices.to_numpy()
+        size, holds = np.zeros(len(nodes.dictionary), np.int64), np.zeros((len(nodes.dictionary), len(lists)))
+        size[row] = n.to_numpy()
+        holds[row, np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())] = 1
+        return nodes.dictionary, size, holds
+
+    def similar(batches):
+        for batch in batches:
+            for shared in batch.column("shared"):
+                (a, n_a, in_a), (b, n_b, in_b) = map(holders, shared.values.flatten())
+                x, y = n_a[:, None], n_b[None, :]
+                larger = np.maximum(x, y)
+                left, right = np.nonzero((100 * np.minimum(x, y) >= percent * larger)
+                                         & reachable(in_a @ in_b.T, x, y, -(-percent * larger // 100) - 1))
+                yield pa.RecordBatch.from_arrays([a.take(pa.array(left)), b.take(pa.array(right))], ["a", "b"])
+
+    pairs = lists.mapInArrow(similar, "a binary, b binary")
     pairs = stored(pairs, "joining-pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("shingle_set")).distinct()
     sets = stored(full_sets(used, members.withColumnRenamed("node", "shingle_set"), documents), "shingle-sets")

@@ -27,4 +27,4 @@ def restore_unrelated(store: VersionStore, before: Row, changes: DataFrame, run_
     lost = unrelated(removed_rows(store.read(before), changes, config.delete_rules), config)
     if lost.isEmpty():
         return store.current()
-    return store.publish(store.read().unionByName(lost), run_id, writer="restore-unrelated")
+    return store.publish_changed(lost, lambda comments: comments.unionByName(lost), run_id, writer="restore-unrelated")

@@ -130,8 +130,9 @@ def run_sync(tables: SyncTables, outputs: RunOutputs, run_id: int, mode: str,
                         base["version"] if base is not None else None)
     if mode == "A" or totals["processed"] == 0:
         return RunResult(run_id, mode, totals, False, store.current() if store else None)
-    new_table = apply_changes(tables.comments, outputs.changes(run_id), user, run_ts, config.delete_rules)
-    entry = store.publish(new_table, run_id, outputs.writer)
+    changes = outputs.changes(run_id)
+    entry = store.publish_changed(changes, lambda comments: apply_changes(
+        comments, changes, user, run_ts, config.delete_rules), run_id, outputs.writer)
     return RunResult(run_id, mode, totals, True, entry)
 
 

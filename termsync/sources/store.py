@@ -6,6 +6,10 @@ log names the folders that are complete. A folder is current only once its commi
 row is in the log; a write that stops half way leaves an uncommitted folder that
 readers never see. Nothing is ever overwritten or removed.
 
+The rows of a version lie in buckets by a hash of their key, each a folder of plain Parquet
+files. A change of a few keys writes only their buckets anew; the new version shares the
+folders of all others with the one before, so its cost follows the change and not the table.
+
 Several writers may share a store, one at a time: nightly runs, repairs and streams. Each
 numbers its own runs or batches, so a version belongs to a writer and a number, never to a
 number alone.
@@ -14,16 +18,16 @@ number alone.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termsync.sources.tables import COMMENTS, scan_table
+from termsync.sources.tables import COMMENTS, empty_as_null
 
 VERSION_LOG = T.StructType([
     T.StructField("version", T.LongType()),
@@ -32,6 +36,12 @@ VERSION_LOG = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),  # NULL for a source table, which has none
+    T.StructField("parts", T.ArrayType(T.StructType([
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("rows", T.LongType()),
+    ]))),
 ])
 
 RUN_LOG = T.StructType([
@@ -96,47 +106,74 @@ def _append_log(spark: SparkSession, path: str, schema: T.StructType, row: tuple
 
 @dataclass
 class VersionStore:
-    """Published versions of one table under ``root``; version 0 is the source table."""
+    """Published versions of one table under ``root``; version 0 is the source table.
+
+    ``buckets`` should grow with the table; a version written with another number of them is
+    written anew as a whole by the next change.
+    """
 
     spark: SparkSession
     root: str
     schema: T.StructType = COMMENTS
+    key: str = "student_id"
+    buckets: int = 32
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_versions"
 
+    @property
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.hash(F.col(self.key).cast(self.schema[self.key].dataType)), F.lit(self.buckets)).alias("bucket")
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """The buckets that hold the rows of ``keys``."""
+        return sorted(row["bucket"] for row in keys.select(self.bucket).distinct().collect())
+
     def current(self) -> Row | None:
         return _last(self.spark, self.log_path, VERSION_LOG, "version")
 
     def ensure_base(self, source_path: str) -> Row:
         """Register ``source_path`` as version 0 if the store has no version yet."""
         if self.current() is None:
-            _append_log(self.spark, self.log_path, VERSION_LOG, (0, source_path, None, None, None, _now()))
+            _append_log(self.spark, self.log_path, VERSION_LOG, (0, source_path, None, None, None, _now(), None, None))
         return self.current()
 
-    def read(self, entry: Row | None = None) -> DataFrame:
-        entry = entry or self.current()
-        if entry is None:
-            raise ValueError(f"no published version under {self.root}")
-        return scan_table(self.spark, entry["path"], self.schema)
+    def read(self, entry: Row | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of a version, by default the current one, with empty strings as NULL.
 
-    def read_raw(self, entry: Row | None = None) -> DataFrame:
+        With ``buckets``, other folders aren't read; a version without such buckets is read as a whole.
+        """
+        return empty_as_null(self.read_raw(entry, buckets))
+
+    def read_raw(self, entry: Row | None = None, buckets: Collection[int] | None = None) -> DataFrame:
         """The declared columns of a version as stored (for filters pushed to the scan)."""
         entry = entry or self.current()
         if entry is None:
             raise ValueError(f"no published version under {self.root}")
-        return self.spark.read.schema(self.schema).parquet(entry["path"]).select(*self.schema.fieldNames())
+        paths = [entry["path"]]
+        if entry["parts"] is not None:
+            narrow = buckets is not None and entry["buckets"] == self.buckets
+            paths = [p["path"] for p in entry["parts"] if not narrow or p["bucket"] in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
     def write_version_data(self, df: DataFrame, version: int) -> str:
-        """Write the rows of a version to a new folder; it is not current until committed."""
+        """Write rows of a version to a new folder; they are not current until committed."""
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        (df.select(*self.schema.fieldNames(), self.bucket).hint("rebalance", "bucket")
+         .write.partitionBy("bucket").mode("errorifexists").parquet(path))
         return path
 
-    def commit(self, version: int, path: str, run_id: int | None, writer: str = JOB_WRITER) -> Row:
-        rows = self.spark.read.parquet(path).count()
-        _append_log(self.spark, self.log_path, VERSION_LOG, (version, path, writer, run_id, rows, _now()))
+    def commit(self, version: int, path: str, run_id: int | None, writer: str = JOB_WRITER,
+               shared: Collection[Row] = ()) -> Row:
+        """Make the rows under ``path`` and the ``shared`` parts of older versions the current version."""
+        written = self.spark.read.schema("bucket int").parquet(path).groupBy("bucket").count().collect()
+        parts = [*map(tuple, shared), *((r["bucket"], f"{path}/bucket={r['bucket']}", r["count"]) for r in written)]
+        _append_log(self.spark, self.log_path, VERSION_LOG, (
+            version, path, writer, run_id, sum(p[2] for p in parts), _now(), self.buckets, sorted(parts)))
         return self.current()
 
     def published_by(self, run_id: int, writer: str = JOB_WRITER) -> Row | None:
@@ -151,6 +188,24 @@ class VersionStore:
         version = (current["version"] + 1) if current is not None else 1
         return self.commit(version, self.write_version_data(df, version), run_id, writer)
 
+    def publish_changed(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], run_id: int,
+                        writer: str = JOB_WRITER) -> Row:
+        """A new version in which ``change`` has been applied, writing only the buckets of ``keys``.
+
+        ``change`` gets the current rows of whole buckets and returns what they become; it may alter
+        rows of ``keys`` only.
+        """
+        done = self.published_by(run_id, writer)
+        if done is not None:
+            return done
+        current = self.current()
+        if current is None or current["buckets"] != self.buckets:
+            return self.publish(change(self.read(current)), run_id, writer)
+        touched = self.buckets_of(keys)
+        version = current["version"] + 1
+        path = self.write_version_data(change(self.read(current, touched)), version)
+        return self.commit(version, path, run_id, writer, [p for p in current["parts"] if p["bucket"] not in touched])
+
 
 @dataclass
 class RunOutputs:

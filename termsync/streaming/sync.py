@@ -3,7 +3,8 @@
 Each micro-batch appends its withdrawal rows to a history log, reconciles only
 the (student, term) pairs it touched (with the full history of those pairs, as
 every step of the job works within one student), records the run's outputs and
-publishes the new comment table. A version is known by the stream's checkpoint and
+publishes the new comment table, of which it reads and writes only the buckets of the
+students it touched. A version is known by the stream's checkpoint and
 the batch number together: a replayed batch finds its version already published and
 does nothing, while another stream, a new checkpoint or a nightly run may use the same
 number without losing anything.
@@ -48,7 +49,7 @@ def continuous_sync(stream: DataFrame, identities: DataFrame, levels: DataFrame,
         students = touched.select("student_id").distinct()
         arrived = history.rows().select(*W_COLS).distinct()
         base = store.current()
-        comments = store.read(base)
+        comments = store.read(base, store.buckets_of(students))
         narrowed = SyncTables(arrived.join(touched, KEY, "left_semi"),
                               comments.join(touched, KEY, "left_semi"),
                               identities.join(students, "student_id", "left_semi"),
@@ -57,8 +58,9 @@ def continuous_sync(stream: DataFrame, identities: DataFrame, levels: DataFrame,
         totals = record_run(reconcile(narrowed, config), outputs, batch_id, config.job, run_ts,
                             None, base["version"])
         if totals["processed"] > 0:
-            store.publish(apply_changes(comments, outputs.changes(batch_id), stamped_user, run_ts,
-                                        config.delete_rules), batch_id, writer)
+            changes = outputs.changes(batch_id)
+            store.publish_changed(changes, lambda rows: apply_changes(rows, changes, stamped_user, run_ts,
+                                                                      config.delete_rules), batch_id, writer)
 
     sink = (stream.filter(F.col("student_id").isNotNull() & F.col("term_code").isNotNull())
             .writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))

@@ -177,6 +177,32 @@ def test_repeated_runs_stop_when_nothing_changes(spark):
     assert [(r.totals["inserted"], r.totals["deleted"]) for r in results] == [(1, 1), (0, 0)]
 
 
+def test_a_change_of_one_student_writes_one_bucket(spark):
+    _, store, _ = setup(spark, [])
+    rows = tables(spark, comments=[comment("a", student=s) for s in range(40)]).comments
+    before = store.publish(rows, 1)
+    seen = []
+
+    def change(comments):
+        seen.append(comments.count())
+        return comments.withColumn("comment_text", F.when(F.col("student_id") == 7, "b").otherwise(F.col("comment_text")))
+
+    after = store.publish_changed(rows.filter("student_id = 7"), change, 2)
+    old, new = ({p["bucket"]: p["path"] for p in v["parts"]} for v in (before, after))
+    (bucket,) = store.buckets_of(rows.filter("student_id = 7"))
+    assert {b for b in new if new[b] != old[b]} == {bucket} and set(new) == set(old) and seen[0] < 40
+    assert after["rows"] == 40 and {r["student_id"] for r in store.read().filter("comment_text = 'b'").collect()} == {7}
+    assert store.read(before).filter("comment_text = 'b'").count() == 0
+    assert {r["student_id"] for r in store.read(after, [bucket]).collect()} >= {7}
+    with pytest.raises(Exception):  # a failed write leaves the version before it current
+        store.publish_changed(rows, lambda comments: comments.withColumn("student_id", F.raise_error(F.lit("no")).cast("long")), 3)
+    assert store.current() == after
+    emptied = store.publish_changed(rows, lambda comments: comments.limit(0), 4)
+    assert emptied["rows"] == 0 and store.read().count() == 0
+    more = VersionStore(spark, store.root, buckets=8)
+    assert more.publish_changed(rows, lambda comments: comments.unionByName(rows), 5)["buckets"] == 8 and more.read().count() == 40
+
+
 def test_writers_with_equal_numbers_all_publish(spark):
     t, store, _ = setup(spark, [])
     for writer, text in (("run", "a"), ("repair", "b"), ("repair", "c")):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -49,13 +49,17 @@ def delete_groups(target: DataFrame, groups: DataFrame, on: Sequence[str], value
             .select(*target.columns))
 
 
-def insert_missing(target: DataFrame, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def insert_missing(target: DataFrame, rows: DataFrame, on: Sequence[str],
+                   texts: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Insert-only merge on ``on``: (merged table, rows actually inserted).
 
     Repeated source rows insert once; a source row equal to an existing target row
-    on ``on`` (plain equality) is not inserted; existing rows never change.
+    on ``on`` (plain equality) is not inserted; existing rows never change. Of the columns
+    ``texts`` among ``on`` only a SHA-256 digest is compared, so the target's texts are never shuffled.
     """
-    fresh = rows.dropDuplicates(list(on)).join(target.select(*on).distinct(), list(on), "left_anti")
+    keys = {f"_key_{i}": F.sha2(F.col(c), 256) if c in texts else F.col(c) for i, c in enumerate(on)}
+    there = target.select(*(column.alias(key) for key, column in keys.items())).distinct()
+    fresh = rows.dropDuplicates(list(on)).withColumns(keys).join(there, list(keys), "left_anti").select(*rows.columns)
     return target.unionByName(fresh.select(*target.columns)), fresh
 
 
@@ -77,12 +81,6 @@ def split_rejects(df: DataFrame, rules: Sequence[tuple[Column | str, str]]) -> t
     return tagged.filter(F.col("error").isNull()).drop("error"), tagged.filter(F.col("error").isNotNull())
 
 
-def effective_changes(candidates: DataFrame, on: Sequence[str], order: Sequence) -> DataFrame:
-    """The first candidate per ``on`` key, as a statement that changed a row is logged once."""
-    w = Window.partitionBy(*on).orderBy(*order)
-    return candidates.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
-
-
 def control_totals(changes: DataFrame, rejects: DataFrame) -> DataFrame:
     """One row: inserted, deleted, errors (sum of attempts) and processed; never NULL."""
     marks = (changes.select(F.col("action"), F.lit(0).cast("bigint").alias("attempts"))

@@ -170,7 +170,7 @@ def merge_candidates(plan: SyncPlan) -> DataFrame:
 def merge_inserts_without_deletes(plan: SyncPlan, user: str, run_ts) -> tuple[DataFrame, DataFrame]:
     """(merged comment table, inserted rows): insert-only repair that never removes a row."""
     stamped = stamped_inserts(merge_candidates(plan), user, run_ts)
-    return insert_missing(plan.tables.comments, stamped, FOUR)
+    return insert_missing(plan.tables.comments, stamped, FOUR, texts=["comment_text"])
 
 
 def deleted_comment_authors(plan: SyncPlan) -> DataFrame:

@@ -196,7 +196,7 @@ class SyncPlan:
 
     @cached_property
     def inserts(self) -> DataFrame:
-        """Distinct rows to insert, with external id and name."""
+        """Rows to insert, with external id and name; one that several candidates ask for is logged once."""
         return self.checked[0].select(*CHANGE_COLS).distinct()
 
     @cached_property

@@ -127,13 +127,15 @@ INSERT_ATTEMPT_COUNTS_SQL = sync_ctes() + """
 SELECT m.student_id, m.term_code, m.date_text,
        (SELECT count(*) FROM w WHERE w.student_id = m.student_id AND w.term_code = m.term_code) AS versions
 FROM missing m"""
-LEVEL_AS_OF_TERM_SQL = sync_ctes() + """
-SELECT d.student_id, d.term_code, l.effective_term, l.level_code, count(*) AS level_rows
-FROM (SELECT DISTINCT student_id, term_code FROM desired) d
-JOIN l ON l.student_id = d.student_id
-      AND l.effective_term = (SELECT max(l2.effective_term) FROM l l2
-                              WHERE l2.student_id = d.student_id AND l2.effective_term <= d.term_code)
-GROUP BY ALL"""
+LEVEL_IN_FORCE_CTE = """,
+in_force AS (
+  SELECT d.student_id, d.term_code, s.effective_term, unnest(s.level_codes) AS level_code
+  FROM (SELECT DISTINCT student_id, term_code FROM desired) d
+  ASOF JOIN (SELECT student_id, effective_term, list(level_code) AS level_codes FROM l GROUP BY ALL) s
+    ON s.student_id = d.student_id AND s.effective_term <= d.term_code)
+"""
+LEVEL_AS_OF_TERM_SQL = sync_ctes() + LEVEL_IN_FORCE_CTE + """
+SELECT student_id, term_code, effective_term, level_code, count(*) AS level_rows FROM in_force GROUP BY ALL"""
 STAMPED_INSERT_ROWS_SQL = sync_ctes() + """
 SELECT student_id, level_code, term_code, comment_text, 'SYNC_TESTER' AS user_id,
        TIMESTAMP '2026-01-02 03:04:05' AS activity_ts
@@ -211,23 +213,20 @@ SELECT CASE WHEN n > 0 THEN 'added' ELSE 'removed' END AS change,
        student_id, level_code, term_code, comment_text, user_id, activity_ts, CAST(abs(n) AS BIGINT) AS copies
 FROM net""")
 
-MERGE_INSERTS_WITHOUT_DELETES_SQL = sync_ctes() + """,
-missing0 AS (SELECT * FROM desired EXCEPT SELECT * FROM observed),
-merge_cand AS (
-  SELECT DISTINCT m.student_id, l.level_code, m.term_code,
-         'Withdrawal Date ' || coalesce(m.date_text, '') AS comment_text
-  FROM missing0 m
-  JOIN best b ON b.student_id = m.student_id
-  JOIN l ON l.student_id = m.student_id
-        AND l.effective_term = (SELECT max(l2.effective_term) FROM l l2
-                                WHERE l2.student_id = m.student_id AND l2.effective_term <= m.term_code)
-  WHERE l.level_code IS NOT NULL)
+MERGE_INSERTS_WITHOUT_DELETES_SQL = sync_ctes() + LEVEL_IN_FORCE_CTE + """,
+unseen AS (
+  SELECT student_id, term_code, value
+  FROM (SELECT student_id, term_code, date_text AS value, 0 AS seen FROM desired
+        UNION ALL SELECT student_id, term_code, value, 1 FROM observed)
+  GROUP BY ALL HAVING max(seen) = 0),
+added AS (
+  SELECT student_id, level_code, term_code, concat('Withdrawal Date ', value) AS comment_text
+  FROM unseen JOIN in_force USING (student_id, term_code) SEMI JOIN best USING (student_id)
+  WHERE level_code IS NOT NULL
+  EXCEPT SELECT student_id, level_code, term_code, comment_text FROM c)
 SELECT * FROM c
 UNION ALL
-SELECT student_id, level_code, term_code, comment_text, 'SYNC_TESTER', TIMESTAMP '2026-01-02 03:04:05'
-FROM merge_cand mc
-WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.student_id = mc.student_id AND c.level_code = mc.level_code
-                  AND c.term_code = mc.term_code AND c.comment_text = mc.comment_text)"""
+SELECT *, 'SYNC_TESTER', TIMESTAMP '2026-01-02 03:04:05' FROM added"""
 
 INCREMENTAL_RECONCILE_SINCE_SQL = sync_ctes() + """,
 touched AS (

@@ -2,10 +2,12 @@
 
 import os
 import re
+from datetime import datetime
 
 import pytest
 
 from termsync import queries as Q
+from termsync.plans.insights import merge_inserts_without_deletes
 from termsync.plans.sync import reconcile
 from termsync.sources.tables import read_sync_tables
 
@@ -47,6 +49,15 @@ def test_scan_reads_only_needed_columns(plan):
     assert any("comment_text" in s and "user_id" not in s and "level_code" not in s for s in schemas)
 
 
+def test_merge_never_shuffles_the_texts_of_comments(plan):
+    _, inserted = merge_inserts_without_deletes(plan, "TESTER", datetime(2026, 1, 2))
+    text = inserted._jdf.queryExecution().explainString(
+        inserted.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    read = set(re.findall(r"comment_text#\d+", "".join(re.findall(r"Scan parquet.*?\nOutput[^\n]*", text, re.DOTALL))))
+    moved = re.findall(r"\) (?:Broadcast)?Exchange[^\n]*\nInput[^\n]*", text)
+    assert read and moved and not any(column in line for column in read for line in moved)
+
+
 @pytest.mark.parametrize("name", ["term_sync_summary", "comment_level_mismatch", "withdrawals_without_level",
                                   "approx_students_per_user", "comment_format_audit"])
 def test_queries_avoid_python_and_pair_joins(spark, data_root, name):

@@ -19,11 +19,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsync.functions.text import clean_comment, date_text, stamp_user, withdrawal_comment
-from termsync.operators.changes import change_log, control_totals, delete_groups, failed_rule, split_rejects
+from termsync.operators.changes import change_log, delete_groups, failed_rule, split_rejects
 from termsync.operators.history import (asof_join, chosen_identity, filter_from_cutoff, latest_per_key,
                                         level_rows, versions_per_key)
 from termsync.plans.config import SyncConfig
@@ -224,9 +224,62 @@ class SyncPlan:
         """The change log: Delete rows and Insert rows."""
         return change_log(self.deletes, self.inserts)
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """What the run does to each student and term in scope, as counts: deleted, inserted, errors.
+
+        All of it comes from one pass that carries numbers instead of the change rows themselves: a
+        (student, term) has a row for its deletes and one for each missing value and level in force. The
+        counts add up to those of ``changes`` and ``rejects``.
+        """
+        cfg, none = self.config, F.lit(0).cast("bigint")
+        in_pair = Window.partitionBy(*KEY)
+        latest = (self.tables.scoped("withdrawals", "term_code", cfg.cutoff)
+                  .select(*KEY, "seq_no", "effective_date", "activity_ts").filter(F.col("student_id").isNotNull()).distinct()
+                  .withColumn("versions", F.count("*").over(in_pair))
+                  .withColumn("nth", F.rank().over(in_pair.orderBy(F.col("seq_no").desc())))
+                  .filter(F.col("seq_no").isNotNull() & (F.col("nth") == 1)))
+        desired = latest.select(*KEY, date_text(F.col("effective_date")).alias("value"), F.lit(True).alias("d"), F.lit(False).alias("o"),
+                                F.lit(False).alias("n"), "versions", none.alias("rows"), none.alias("refused"))
+        comments = (self.tables.scoped("comments", "term_code", cfg.cutoff)
+                    .groupBy(*KEY, "level_code", "comment_text").agg(F.count("*").alias("copies")))
+        refused = F.col("comment_text").isNotNull() & self.undeletable
+        observed = comments.select(
+            *KEY, clean_comment(F.col("comment_text"), cfg.prefix).alias("value"), F.lit(False).alias("d"), F.lit(True).alias("o"),
+            self.undeletable.alias("n"), none.alias("versions"), (~self.undeletable).cast("bigint").alias("rows"),
+            F.when(refused, F.col("copies")).otherwise(none).alias("refused"))
+        stale = F.col("o") & ~F.col("d")
+        pairs = (desired.unionByName(observed).groupBy(*KEY, "value")
+                 .agg(*(F.max(c).alias(c) for c in ("d", "o", "n", "versions")), F.sum("rows").alias("rows"), F.sum("refused").alias("refused"))
+                 .groupBy(*KEY).agg(
+                     F.max(stale).alias("is_stale"), F.count_if(stale).alias("stale_values"), F.max("versions").alias("versions"),
+                     F.sum("rows").alias("rows"), F.sum("refused").alias("refused"),
+                     F.collect_list(F.when(F.col("d"), F.struct("value", "o", "n"))).alias("wanted"))
+                 .join(self.identity, "student_id"))
+
+        def item(term, value, deleted, errors) -> Column:  # without a term no level is looked up
+            return F.struct(term.cast("string").alias("as_of"), value.cast("string").alias("date_text"),
+                            deleted.alias("deleted"), errors.alias("failed"))
+
+        missing = F.filter("wanted", lambda x: F.when(F.col("is_stale"), ~x["n"]).otherwise(~x["o"]))
+        deletes = F.when(F.col("is_stale"), F.array(item(
+            F.lit(None), F.lit(None), F.col("rows"), F.col("stale_values") * F.col("refused") * F.col("identity_rows"))))
+        items = F.concat(F.coalesce(deletes, F.array()), F.transform(
+            missing, lambda x: item(F.col("term_code"), x["value"], none, none)))
+        rows = pairs.select(*KEY, "external_id", "student_name", "versions", "identity_rows", F.explode(items).alias("item")).select(
+            "*", "item.*").drop("item")
+        found = asof_join(rows, level_rows(self.tables.levels), "student_id", "as_of", "effective_term", how="left").withColumn(
+            "comment_text", withdrawal_comment(F.col("date_text"), cfg.prefix))
+        has_level, error = F.col("effective_term").isNotNull(), failed_rule(cfg.insert_rules)
+        attempts = F.when(has_level & error.isNotNull(), F.col("versions") * F.col("identity_rows") * F.col("level_rows"))
+        return found.select(*KEY, "deleted", (has_level & error.isNull()).cast("bigint").alias("inserted"),
+                            (F.col("failed") + F.coalesce(attempts, none)).alias("errors"))
+
     @cached_property
     def totals(self) -> DataFrame:
-        return control_totals(self.changes, self.rejects)
+        """One row: inserted, deleted, errors (attempted writes that failed) and processed; never NULL."""
+        return self.outcomes.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "deleted", "errors"))
+                                 ).withColumn("processed", F.col("inserted") + F.col("deleted"))
 
     def pinned(self, *names: str) -> "SyncPlan":
         """This plan with shared intermediates written once to the shared work folder.

@@ -49,13 +49,24 @@ def test_scan_reads_only_needed_columns(plan):
     assert any("comment_text" in s and "user_id" not in s and "level_code" not in s for s in schemas)
 
 
+def test_totals_need_few_shuffles_without_broadcasts(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        totals = reconcile(read_sync_tables(spark, os.path.join(data_root, "sf0.001"))).totals
+        totals.collect()
+        final = physical(totals).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert 0 < len(re.findall(r"(?<!Reused)Exchange (?:hash|Single)", final)) <= 15
+
+
 def test_merge_never_shuffles_the_texts_of_comments(plan):
     _, inserted = merge_inserts_without_deletes(plan, "TESTER", datetime(2026, 1, 2))
     text = inserted._jdf.queryExecution().explainString(
         inserted.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     read = set(re.findall(r"comment_text#\d+", "".join(re.findall(r"Scan parquet.*?\nOutput[^\n]*", text, re.DOTALL))))
     moved = re.findall(r"\) (?:Broadcast)?Exchange[^\n]*\nInput[^\n]*", text)
-    assert read and moved and not any(column in line for column in read for line in moved)
+    assert read and moved and not read & set(re.findall(r"comment_text#\d+", "".join(moved)))
 
 
 @pytest.mark.parametrize("name", ["term_sync_summary", "comment_level_mismatch", "withdrawals_without_level",

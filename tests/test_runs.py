@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import GOOD, OLD, comment, identity, level, tables, withdrawal
+from termsync.operators.changes import control_totals
 from termsync.plans.config import SyncConfig
 from termsync.plans.repair import restore_unrelated
 from termsync.plans.runs import RunModeError, resolve_run_params, run_job, run_sync, runs_until_stable
@@ -165,6 +166,19 @@ def test_value_shown_by_a_refused_delete_is_not_inserted_again(spark):
     assert [(r["action"], r["comment_text"]) for r in plan.changes.collect()] == [("Delete", "Honor roll")]
 
 
+@pytest.mark.parametrize("rules", [{}, {"delete_rules": (("level_code = 'GR'", "kept"),)}, {"insert_rules": (("term_code > '201520'", "closed"),)}])
+def test_totals_in_one_pass_equal_those_of_the_change_rows(spark, rules):
+    t = tables(spark,
+               withdrawals=[withdrawal(student=s, term=f"2015{k}0", seq=q) for s in range(6) for k in (1, 2, 3) for q in range(1, s % 3 + 2)],
+               comments=[comment(text, student=s, term=f"2015{k}0", level=code) for s in range(5) for k in (1, 2) for text, code in
+                         [(OLD, "UG"), (OLD, "GR"), ("Honor roll", "GR"), ("Honor roll", "GR"), (None, "UG"), (GOOD, "GR")][s:s + 3]],
+               identities=[identity(s) for s in range(5)] + [identity(2, last="Roe")], levels=[level(student=s) for s in range(4)]
+               + [level("GR", student=1), level(None, student=2), level(None, "201520", student=3), level(None, "201520", student=3)])
+    plan = reconcile(t, SyncConfig(**rules))
+    want = control_totals(plan.changes, plan.rejects).first()
+    assert plan.totals.first() == want and want["deleted"] and want["inserted"] and want["errors"]
+
+
 def test_insert_rules_come_from_the_caller(spark):
     t, _, _ = setup(spark, [])
     plan = reconcile(t, SyncConfig(insert_rules=(("level_code = 'UG'", "closed"),)))

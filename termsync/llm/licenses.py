@@ -84,12 +84,12 @@ def found_places(votes: DataFrame, min_share: float = 0.6, min_votes: int = 3) -
     At least ``min_share`` of them must stand there, and each counts once however often it is repeated.
     Diagonals with fewer than ``min_votes`` votes are chance and don't count.
     """
-    names = votes.filter(F.col("is_name") & (F.size("places") == F.col("pairs"))).withColumn("share", F.lit(1.0))
     close = Window.partitionBy("document", "template").orderBy("diagonal").rangeBetween(0, SHIFT)
     found = F.size(F.array_distinct(F.flatten(F.collect_list("places").over(close))))
-    notices = votes.filter(~F.col("is_name") & (F.size("places") >= min_votes)).withColumn("share", found / F.col("pairs"))
-    return names.union(notices.filter(F.col("share") >= min_share)).select(
-        "document", "label", "is_name", F.col("diagonal").alias("at"), "share")
+    share = F.when(F.col("is_name"), 1.0).otherwise(found / F.col("pairs"))
+    return (votes.filter(F.size("places") >= F.when(F.col("is_name"), F.col("pairs")).otherwise(min_votes))
+            .withColumn("share", share).filter(F.col("share") >= min_share)
+            .select("document", "label", "is_name", F.col("diagonal").alias("at"), "share"))
 
 
 def scan_licenses(documents: DataFrame, templates: DataFrame, min_share: float = 0.6) -> DataFrame:

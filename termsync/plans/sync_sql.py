@@ -189,18 +189,18 @@ modes AS (
 
 RESOLVE_RUN_MODE_SQL = CLEAN_CTES + "," + RUN_MODES_CTE + "SELECT * FROM modes"
 
-_UPDATE_BODY = """
+UPDATE_BODY = """
 SELECT * FROM kept
 UNION ALL
 SELECT student_id, level_code, term_code, comment_text, 'SYNC_TESTER', TIMESTAMP '2026-01-02 03:04:05'
 FROM inserts"""
 
 SECOND_RUN_CHANGES_SQL = (
-    "WITH comments_after_first AS (" + sync_ctes() + _UPDATE_BODY + ")"
+    "WITH comments_after_first AS (" + sync_ctes() + UPDATE_BODY + ")"
     + sync_ctes(comments="comments_after_first", lead=",") + "SELECT * FROM changes")
 
 COMMENT_VERSION_DIFF_SQL = (
-    "WITH v1 AS (" + sync_ctes() + _UPDATE_BODY + "), "
+    "WITH v1 AS (" + sync_ctes() + UPDATE_BODY + "), "
     + """v0 AS (
   SELECT student_id, nullif(level_code, '') AS level_code, nullif(term_code, '') AS term_code,
          nullif(comment_text, '') AS comment_text, nullif(user_id, '') AS user_id, activity_ts
@@ -311,3 +311,39 @@ SELECT kept.* FROM kept LEFT JOIN judged USING (comment_text) WHERE NOT coalesce
 UNION ALL
 SELECT student_id, level_code, term_code, comment_text, 'BATCH_SYNC', TIMESTAMP '2027-01-01 00:00:00'
 FROM inserts"""
+
+_LATER_ROWS = "(SELECT * FROM comments WHERE activity_ts > TIMESTAMP '2026-06-30 00:00:00')"
+_NOTES = """(
+  SELECT student_id, level_code, list(DISTINCT {'term_code': term_code, 'comment_text': comment_text}) AS notes
+  FROM %s WHERE comment_text <> '' GROUP BY ALL)"""
+
+TRANSCRIPTS_TO_REISSUE_SQL = (
+    "WITH issued AS (" + sync_ctes(comments=_AUDITED_ROWS.format("comments"),
+                                   withdrawals=_AUDITED_ROWS.format("withdrawals")) + UPDATE_BODY + "), "
+    + f"grown AS (SELECT * FROM issued UNION ALL SELECT * FROM {_LATER_ROWS}), "
+    + "today AS (" + sync_ctes(comments="grown") + UPDATE_BODY + ")" + sync_ctes(lead=",") + f"""
+SELECT student_id, level_code, external_id, student_name, coalesce(list_sort(y.notes), []) AS notes
+FROM {_NOTES % "issued"} x FULL JOIN {_NOTES % "today"} y USING (student_id, level_code)
+LEFT JOIN best USING (student_id)
+WHERE list_sort(x.notes) IS DISTINCT FROM list_sort(y.notes)""")
+
+SYNC_BACKLOG_BY_MONTH_SQL = sync_ctes() + """,
+months AS (
+  SELECT unnest(generate_series(
+    (SELECT date_trunc('month', min(activity_ts)) FROM w WHERE term_code >= '201240'),
+    (SELECT date_trunc('month', max(ts)) FROM (SELECT activity_ts AS ts FROM w UNION ALL SELECT activity_ts FROM c)),
+    INTERVAL 1 MONTH)) AS month),
+wanted_then AS (
+  SELECT DISTINCT month, student_id, term_code, strftime(effective_date, '%d-%b-%Y') AS value
+  FROM months JOIN w ON activity_ts < month + INTERVAL 1 MONTH AND term_code >= '201240'
+  QUALIFY dense_rank() OVER (PARTITION BY month, student_id, term_code ORDER BY seq_no DESC) = 1),
+first_shown AS (
+  SELECT student_id, term_code, nullif(trim(replace(comment_text, 'Withdrawal Date ', ''), ' '), '') AS value,
+         min(activity_ts) AS ts
+  FROM c GROUP BY ALL)
+SELECT CAST(month AS DATE) AS month, count(DISTINCT (d.student_id, d.term_code)) AS desired,
+       count(DISTINCT CASE WHEN s.ts IS NULL THEN (d.student_id, d.term_code) END) AS missing
+FROM wanted_then d LEFT JOIN first_shown s
+  ON s.student_id = d.student_id AND s.term_code = d.term_code AND s.value IS NOT DISTINCT FROM d.value
+  AND s.ts < month + INTERVAL 1 MONTH
+GROUP BY month"""

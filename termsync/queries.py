@@ -20,12 +20,15 @@ from termsync.operators.changes import multiset_diff
 from termsync.operators.history import validity_ranges
 from termsync.operators.ordering import change_order, number_rows
 from termsync.plans import approx, insights, quality
+from termsync.plans.backlog import backlog_by_month
 from termsync.plans.config import NULL_LEVEL_RULE, SyncConfig, unknown_term_rule
 from termsync.plans.incremental import audit_drift, changes_since
 from termsync.plans.repair import restore_unrelated
+from termsync.plans.replay import past_runs, recorded, replay_runs
 from termsync.plans.runs import (RunModeError, resolve_run_params, run_job, run_sync, runs_until_stable as repeat_runs)
 from termsync.plans.sync import (LOG_COLS, desired_state, latest_withdrawals, observed_state, reconcile,
                                  stamped_inserts)
+from termsync.plans.transcripts import TRANSCRIPT, changed_transcripts
 from termsync.session import new_work_dir
 from termsync.sources import tables as T
 from termsync.sources.store import RunOutputs, VersionStore
@@ -35,6 +38,7 @@ RUN_TS = datetime(2026, 1, 2, 3, 4, 5)
 BACKFILL_CUTOFF = "201010"
 INCREMENTAL_SINCE = datetime(2026, 6, 30, 0, 0, 0)
 AUDITED = datetime(2026, 6, 30, 0, 0, 0)
+ISSUED = datetime(2026, 6, 30, 0, 0, 0)
 SYNC_ACCOUNT = "BATCH_SYNC"
 REPAIRED_RUN_TS = datetime(2027, 1, 1, 0, 0, 0)
 SAMPLE_FRACTION = 0.01
@@ -334,6 +338,29 @@ def restore_unrelated_comments(spark: SparkSession, root: str) -> DataFrame:
     return store.read(restore_unrelated(store, before, outputs.changes(1), 1, CONFIG))
 
 
+def replay_past_runs(spark: SparkSession, root: str) -> DataFrame:
+    """What every past run would have changed, to compare with the totals that it reported then."""
+    runs = past_runs(T.read_table(spark, root, "run_params"), T.read_table(spark, root, "param_defs"), CONFIG)
+    store = VersionStore(spark, f"{new_work_dir(spark, 'replay')}/comments")
+    return replay_runs(sync_tables(spark, root), runs, store, CONFIG, SYNC_ACCOUNT)
+
+
+def transcripts_to_reissue(spark: SparkSession, root: str) -> DataFrame:
+    """Transcripts issued after one update run that read differently after the next."""
+    tables = sync_tables(spark, root)
+    work = new_work_dir(spark, "transcripts")
+    store, outputs = VersionStore(spark, f"{work}/comments"), RunOutputs(spark, f"{work}/runs")
+    store.publish(recorded(tables.comments, ISSUED), 0, "load")
+    then = tables.replace(withdrawals=recorded(tables.withdrawals, ISSUED))
+    run_sync(then, outputs, 1, "U", CONFIG, store, RUN_USER, RUN_TS, RUN_TS)
+    issued = store.current()
+    later = tables.comments.filter(F.col("activity_ts") > F.lit(ISSUED).cast("timestamp_ntz"))
+    store.publish_changed(later, lambda comments: comments.unionByName(later), 1, "load")
+    run_sync(tables, outputs, 2, "U", CONFIG, store, RUN_USER, RUN_TS, RUN_TS)
+    touched = later.select(*TRANSCRIPT).unionByName(outputs.changes(2).select(*TRANSCRIPT))
+    return changed_transcripts(store.read(issued), store.read(), touched, tables.identities, CONFIG)
+
+
 def comment_version_diff(spark: SparkSession, root: str) -> DataFrame:
     before = T.read_table(spark, root, "comments")
     after = reconcile_update_run(spark, root)
@@ -382,6 +409,10 @@ def student_term_sync_status(spark: SparkSession, root: str) -> DataFrame:
     return insights.student_term_sync_status(_plan(spark, root))
 
 
+def sync_backlog_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return backlog_by_month(T.read_table(spark, root, "withdrawals"), T.read_table(spark, root, "comments"), CONFIG)
+
+
 def comment_format_audit(spark: SparkSession, root: str) -> DataFrame:
     comments = T.read_scoped(spark, root, "comments", "term_code", CONFIG.cutoff)
     return insights.comment_format_audit(comments, CONFIG.cutoff, CONFIG.prefix)

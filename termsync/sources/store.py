@@ -4,7 +4,7 @@ Parquet has no DELETE or MERGE, and overwriting a path that the plan is reading
 destroys it. So every result goes to a new folder, and a small append-only commit
 log names the folders that are complete. A folder is current only once its commit
 row is in the log; a write that stops half way leaves an uncommitted folder that
-readers never see. Nothing is ever overwritten or removed.
+readers never see. Nothing is ever overwritten, and only ``expire`` removes anything.
 
 The rows of a version lie in buckets by a hash of their key, each a folder of plain Parquet
 files. A change of a few keys writes only their buckets anew; the new version shares the
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -44,6 +44,11 @@ VERSION_LOG = T.StructType([
     ]))),
 ])
 
+EXPIRY_LOG = T.StructType([
+    T.StructField("oldest", T.LongType()),  # the oldest version kept
+    T.StructField("expired_at", T.StringType()),
+])
+
 RUN_LOG = T.StructType([
     T.StructField("writer", T.StringType()),
     T.StructField("run_id", T.LongType()),
@@ -117,6 +122,7 @@ class VersionStore:
     schema: T.StructType = COMMENTS
     key: str = "student_id"
     buckets: int = 32
+    written: set[str] = field(default_factory=set, init=False, repr=False)  # folders this object wrote
 
     @property
     def log_path(self) -> str:
@@ -162,7 +168,9 @@ class VersionStore:
 
     def write_version_data(self, df: DataFrame, version: int) -> str:
         """Write rows of a version to a new folder; they are not current until committed."""
-        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+        folder = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{folder}"
+        self.written.add(folder)
         (df.select(*self.schema.fieldNames(), self.bucket).hint("rebalance", "bucket")
          .write.partitionBy("bucket").mode("errorifexists").parquet(path))
         return path
@@ -206,6 +214,58 @@ class VersionStore:
         path = self.write_version_data(change(self.read(current, touched)), version)
         return self.commit(version, path, run_id, writer, [p for p in current["parts"] if p["bucket"] not in touched])
 
+    def versions(self) -> list[Row]:
+        """The versions that can be read, oldest first."""
+        log = read_if_there(lambda: self.spark.read.schema(VERSION_LOG).json(self.log_path))
+        expired = _last(self.spark, f"{self.root}/_expired", EXPIRY_LOG, "oldest")
+        if log is None:
+            return []
+        return log.filter(F.col("version") >= (expired["oldest"] if expired else 0)).orderBy("version").collect()
+
+    def _folder(self, path: str):
+        """(file system, path object) of a path under the store, on whatever storage it lies."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{path}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _folders_in(self, path: str, prefix: str) -> list[str]:
+        files, folder = self._folder(path)
+        names = [entry.getPath().getName() for entry in files.listStatus(folder) if entry.isDirectory()]
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def unused(self) -> list[str]:
+        """Folders under the store that no readable version uses: of expired versions and stopped writes.
+
+        A write that is going on counts too, so ask only while no writer is at work.
+        """
+        versions = self.versions()
+        if not versions:
+            return []
+        used = {"/".join(part["path"].split("/")[-2:]) for v in versions for part in v["parts"] or ()}
+        found = []
+        for folder in self._folders_in("", "v"):
+            buckets = [f"{folder}/{bucket}" for bucket in self._folders_in(folder, "bucket=")]
+            free = [bucket for bucket in buckets if bucket not in used]
+            found += free if len(free) < len(buckets) else [folder]
+        return found
+
+    def expire(self, keep: int) -> list[str]:
+        """Keep only the newest ``keep`` versions and remove what they don't use; returns the folders removed.
+
+        The log first names the oldest version kept, so that a clean-up which stops half way leaves
+        no version half readable, and the next one removes the rest. Only folders that this object
+        wrote are removed. ``unused`` lists those left by earlier processes, for the owner of the storage.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        versions = self.versions()
+        if len(versions) > keep:
+            _append_log(self.spark, f"{self.root}/_expired", EXPIRY_LOG, (versions[-keep]["version"], _now()))
+        removed = [path for path in self.unused() if path.split("/")[0] in self.written]
+        for path in removed:
+            files, folder = self._folder(path)
+            files.delete(folder, True)
+        return removed
+
 
 @dataclass
 class RunOutputs:

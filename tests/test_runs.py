@@ -230,3 +230,33 @@ def test_unreadable_log_is_an_error(spark):
     with pytest.raises(Exception):
         broken.current()
     assert VersionStore(spark, f"{store.root}/none-yet").current() is None
+
+
+def test_expiry_keeps_shared_folders_and_removes_stopped_writes(spark):
+    store = VersionStore(spark, f"{new_work_dir(spark, 'test-expire')}/comments", buckets=4)
+    rows = [comment(GOOD, student=k) for k in range(20)]
+    store.publish(spark.createDataFrame(rows, COMMENTS), 0)
+    for run in (1, 2, 3):
+        one = spark.createDataFrame([comment(f"note {run}", student=run)], COMMENTS)
+        store.publish_changed(one, lambda old: old.unionByName(one), run)
+    store.write_version_data(spark.createDataFrame(rows, COMMENTS), 4)  # stopped before its commit
+    before = {v["version"]: sorted(store.read(v).collect()) for v in store.versions()[-2:]}
+    assert sorted(before) == [3, 4] and len(before[4]) == 23
+
+    # another process removes nothing that it didn't write, but expires the versions and names the folders
+    other = VersionStore(spark, store.root, buckets=4)
+    assert other.expire(2) == [] and [v["version"] for v in other.versions()] == [3, 4]
+    left = other.unused()
+    assert left and store.expire(2) == left
+    assert store.expire(2) == [] and store.unused() == []
+    assert {v["version"]: sorted(store.read(v).collect()) for v in store.versions()} == before
+    assert store.current()["version"] == 4 and store.published_by(1)["version"] == 2
+    with pytest.raises(ValueError):
+        store.expire(0)
+
+
+def test_expiry_never_touches_the_source_table(spark):
+    t, store, outputs = setup(spark, [OLD])
+    source = store.current()["path"]
+    run_sync(t, outputs, 1, "U", store=store, user="tester", run_ts=TS)
+    assert store.expire(1) == [] and spark.read.parquet(source).count() == 1

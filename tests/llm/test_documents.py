@@ -1,6 +1,9 @@
 """Classifiers, duplicate search, benchmark overlap, boilerplate, language and mixing on small corpora."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
 from documents import COMMON, ODD_TEXTS, SCHEMA, alnum_words, ascii_lower, blank_words, frame
@@ -172,11 +175,55 @@ def test_language_of_held_out_texts(spark):
     assert language.classify(frame(spark, fresh[:2]), nothing, ["doc_id"]).filter("lang_pred = 'und'").count() == 2
 
 
+def plain_letters(text):
+    """Letters in lower case, one gap for each run of other characters after a letter."""
+    return re.sub(r"[\W\d_]+", " ", (text or "").lower()).removeprefix(" ")
+
+
+def plain_nats(learnt, text):
+    """Nats per character under an interpolated Kneser-Ney model of the learnt texts, by its textbook formula."""
+    def grams(t, size):
+        t = "  " + plain_letters(t)  # a text starts as after a gap
+        return [t[i - size + 1:i + 1] for i in range(2, len(t))]
+
+    counts = [Counter(g for t in learnt for g in grams(t, 3))]
+    for _ in range(2):
+        counts.insert(0, Counter(g[1:] for g in counts[0]))
+
+    def p(gram):
+        if not gram:
+            return 1 / (len(counts[0]) + 1)
+        same = {g: n for g, n in counts[len(gram) - 1].items() if g[:-1] == gram[:-1]}
+        if not same:
+            return p(gram[1:])
+        return (max(0, same.get(gram, 0) - 0.75) + 0.75 * len(same) * p(gram[1:])) / sum(same.values())
+
+    found = grams(text, 3)
+    return -sum(math.log(p(g)) for g in found) / max(1, len(found))
+
+
+@pytest.mark.parametrize("max_grams", [language.MAX_GRAMS, 60])
+def test_language_costs_match_the_textbook_formula(spark, max_grams):
+    learnt = {"xx": [prose(700, 8), "Abba, cab!", None], "yy": ["Ñandú  él está; où 12 ça", prose(701, 3), ""], "zz": ["q"]}
+    texts = [*ODD_TEXTS[:-4], "banana dorado", "ñandu está", "qq", "été 3 ñ", prose(702, 6), prose(702, 6)]
+    models = language.learn_languages(frame(spark, [(0, t, lang) for lang in learnt for t in learnt[lang]]), max_grams)
+    assert models.names == list(learnt) and (models.blocks > 3) == (max_grams == 60)
+    rows = {r["doc_id"]: r for r in language.text_costs(frame(spark, enumerate(texts)), models, ["doc_id"]).collect()}
+    got = {r["doc_id"]: r for r in language.classify(frame(spark, enumerate(texts)), models, ["doc_id"]).collect()}
+    assert len(rows) == len(got) == len(texts)
+    for i, text in enumerate(texts):
+        plain = [plain_nats(own, text) for own in learnt.values()]
+        assert rows[i]["costs_"] == pytest.approx(plain), text
+        best = models.names[plain.index(min(plain))] if rows[i]["size_"] else "und"
+        assert (got[i]["lang_pred"], rows[i]["size_"]) == (best, len(plain_letters(text)))
+
+
 def test_a_rare_language_keeps_its_trigrams_beside_one_with_many_letters(spark):
     rng = random.Random(2)
     hot = "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(420_000))
     models = language.learn_languages(frame(spark, [(1, hot, "hot"), (2, hot, "hot"), (3, "ñaçé ßañé", "rare")]))
-    assert models.names == ["hot", "rare"] and len(models.trigrams) > 419_000
+    trigrams = models.grams.filter(F.col("gram").between(language.THREE, language.AFTER_ONE - 1))
+    assert models.names == ["hot", "rare"] and trigrams.filter("lang = 'hot'").count() > 419_000
     assert language.classify(frame(spark, [(4, "ßaçé ñañé")]), models, ["doc_id"]).first()["lang_pred"] == "rare"
 
 

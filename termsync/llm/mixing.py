@@ -6,32 +6,92 @@ of values (a cell) to one margin after the other until all agree. A document's w
 cell's target tokens over its cell's tokens; it is taken that many times, the fraction by a
 draw from the hash of its key, so a repeated run draws the same sample.
 
+A corpus without topics gets them from k-means over the words of all its texts.
+
 NULL is a value of its own. A value without a target keeps its share. Texts without words have
 no tokens and are never drawn. Repeated documents draw alike.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsync.llm.hashing import word_runs
 from termsync.llm.text import document_key, keeps_columns, stored, whole
 
 MARGINS = ("source", "lang", "topic")
+PROFILE = 128  # numbers in a text's word profile
 
 
-def with_topic(documents: DataFrame, topics: int = 8) -> DataFrame:
-    """Adds ``topic`` for corpora without one: the part of the vocabulary a text draws on most.
+def word_profiles(texts: pa.Array) -> np.ndarray:
+    """A vector of length 1 for each text: its longer words counted by their hash, damped by the square root.
+
+    Words of up to STEM_BYTES bytes are left out, as most of them carry grammar and not a topic.
+    """
+    parts = [np.zeros((0, PROFILE))]
+    for run in word_runs(texts):
+        longer = run.words != run.stems
+        cell = run.text_of_word[longer] * PROFILE + (run.words[longer] % np.uint64(PROFILE)).astype(np.int64)
+        counts = np.sqrt(np.bincount(cell, minlength=run.n_texts * PROFILE)).reshape(-1, PROFILE)
+        parts.append(counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1))
+    return np.concatenate(parts)
+
+
+@dataclass
+class Topics:
+    """The mean profile of each language, and the centre of each topic as a difference from it."""
 
-    Words of seven letters or more are dealt into ``topics`` parts by their hash.
+    means: dict[str | None, np.ndarray]
+    centres: np.ndarray
+
+    def nearest(self, texts: pa.Array, langs: pa.Array) -> pa.Array:
+        """The topic of each text; NULL if it has no longer word."""
+        profiles, unknown = word_profiles(texts), np.zeros(PROFILE)
+        means = np.array([self.means.get(lang, unknown) for lang in langs.to_pylist()]).reshape(-1, PROFILE)
+        distance = (self.centres ** 2).sum(1) - 2 * (profiles - means) @ self.centres.T
+        return pa.array(distance.argmin(1), pa.int32(), mask=~profiles.any(1))
+
+
+def learn_topics(documents: DataFrame, topics: int = 8) -> Topics:
+    """Clusters the profiles of all documents, from a random start, as a start from far-off texts makes topics of odd ones.
+
+    Each language's mean is taken off first. Otherwise the clusters would be the languages again, and
+    their shares could not be set apart from those of the languages.
     """
-    long_words = F.regexp_extract_all(F.lower(whole("text")), F.lit(r"[^\x00-\x60\x7B-\x7F]{7,}"), F.lit(0))
-    parts = documents.withColumn("_parts", F.transform(long_words, lambda w: F.pmod(F.xxhash64(w), F.lit(topics))))
+    @F.arrow_udf("array<float>")
+    def profile(texts: pa.Array) -> pa.Array:
+        found = word_profiles(texts).astype(np.float32)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * PROFILE, pa.int32()), pa.array(found.ravel()))
+
+    profiles = stored(documents.select(F.struct("lang").alias("of"), profile("text").cast("array<double>").alias("profile"))
+                      .filter(F.exists("profile", lambda x: x > 0)), "profiles")
+    means = stored(profiles.groupBy("of").agg(
+        vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean")), "language-means")
+    found = {r["of"]["lang"]: np.array(r["mean"]) for r in means.collect()}
+    if not found:
+        return Topics({}, np.zeros((1, PROFILE)))
+    centred = profiles.join(means, "of").select(
+        array_to_vector(F.zip_with("profile", "mean", lambda x, mean: x - mean)).alias("features"))
+    return Topics(found, np.array(KMeans(k=topics, seed=7, initMode="random").fit(centred).clusterCenters()))
+
+
+def with_topic(documents: DataFrame, topics: int = 8) -> DataFrame:
+    """Adds ``topic`` for corpora without one: the cluster of texts that use similar words."""
+    learnt = learn_topics(documents, topics)
 
-    def size(topic: int):
-        return F.struct(F.size(F.filter("_parts", lambda part: part == topic)).alias("n"), F.lit(topic).alias("topic"))
+    @F.arrow_udf("int")
+    def nearest(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        return learnt.nearest(texts, langs)
 
-    return parts.withColumn("topic", F.array_max(F.array(*map(size, range(topics))))["topic"]).drop("_parts")
+    return documents.withColumn("topic", nearest("text", "lang"))
 
 
 def with_tokens(documents: DataFrame) -> DataFrame:

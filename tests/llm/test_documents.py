@@ -235,6 +235,17 @@ def test_a_rare_language_rejects_noise_in_a_large_corpus(spark):
     assert [(r["lang_pred"], r["accepted"]) for r in got] == [("rare", True), ("rare", False)]
 
 
+def test_topics_follow_the_words_and_not_the_language(spark):
+    words = {(lang, topic): [f"{lang}{topic}{word}" for word in WORDS] for lang in ("en", "fr") for topic in ("law", "sea")}
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices(words[lang, topic], k=40)), lang, topic) for i, (lang, topic) in enumerate([*words] * 30)]
+    odd = [(900, None), (901, ""), (902, "to be or not"), (903, "lawbador", None), (904, "lawbador " * 5000)]
+    found = mixing.with_topic(frame(spark, rows + odd), 2).select("doc_id", "lang", "source", "topic").collect()
+    kinds = {(r["lang"], r["source"], r["topic"]) for r in found if r["doc_id"] < 900}
+    assert len(kinds) == 4 and len({(lang, topic) for lang, _, topic in kinds}) == 4
+    assert {r["doc_id"] for r in found if r["topic"] is None} == {900, 901, 902} and len(found) == 125
+
+
 def test_raked_weights_reach_every_target(spark):
     rows = [(i, prose(i, 20 + i % 30), "en" if i % 5 else None, f"s{i % 3}") for i in range(300)] + [(999, None, "en", "s1")]
     docs = mixing.with_tokens(mixing.with_topic(frame(spark, rows), 4))

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,7 +174,7 @@ def only_needed(documents: DataFrame, needed: DataFrame) -> DataFrame:
 def full_sets(used: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
     """shingle_set and its shingles, computed again from one document of each class."""
     needed = stored(classes.join(used, "shingle_set").select("shingle_set", "document"), "needed-documents")
-    texts = needed.join(only_needed(documents, needed), "document").select("shingle_set", "text")
+    texts = needed.join(only_needed(documents, needed), "document").dropDuplicates(["document"]).select("shingle_set", "text")
 
     def whole_sets(batches):
         for batch in batches:
@@ -182,7 +182,7 @@ def full_sets(used: DataFrame, classes: DataFrame, documents: DataFrame) -> Data
             yield pa.RecordBatch.from_arrays([batch.column("shingle_set"), pa.array(found, pa.list_(pa.int64()))],
                                              ["shingle_set", "shingles"])
 
-    return texts.mapInArrow(whole_sets, "shingle_set binary, shingles array<long>").dropDuplicates(["shingle_set"])
+    return texts.mapInArrow(whole_sets, "shingle_set binary, shingles array<long>")
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -272,23 +272,23 @@ def first_shingles(documents: DataFrame, percent: int) -> DataFrame:
 
 
 def joining_links(members: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of components that a link joins; ``members`` are node, document and component.
+    """Pairs (a, b) of components that a link joins; ``members`` are node, n_shingles, document and component.
 
-    Shingles that stand in one component only are dropped first, and the rest is paired by
-    component, so a large group isn't compared with itself. If c first shingles are shared, the sets have
+    First shingles are dealt out once, by shingle. There, those that stand in one component only are dropped,
+    and the rest is paired by component, so a large group isn't compared with itself. If c first shingles are shared, the sets have
     no more than c shingles in common and those that come after the first ones of either set. Most pairs of
     components, and then of sets, can't reach the similarity any more and are dropped before a full set is read.
     """
     parts = F.ceil(F.count("*") / PART).alias("parts")
-    split = members.join(members.groupBy("component").agg(parts), "component").select(
+    short = members.withColumns({c: F.xxhash64(c) for c in ("node", "component")})  # 8 bytes in place of a digest
+    split = short.join(short.groupBy("component").agg(parts), "component").select(
         "document", "node", "component", F.pmod(F.xxhash64("node"), "parts").alias("part"))
-    firsts = stored(split.join(first_shingles(documents, percent), "document").select(
-        "node", "component", "part", "n", "first"), "first-shingles")
-    rows = firsts.select("node", "component", "part", "n", F.explode("first").alias("shingle"))
-    group = F.xxhash64("component")
-    shared = stored(rows.groupBy("shingle").agg(F.min(group).alias("low"), F.max(group).alias("high"))
-                    .filter("low != high").select("shingle"), "shared-shingles")
-    grouped = stored(rows.join(shared, "shingle").groupBy("shingle", "component", "part").agg(
+    rows = split.join(first_shingles(documents, percent), "document").select(
+        "part", "n", "node", "component", F.explode("first").alias("shingle"))
+    holders_of = Window.partitionBy("shingle")
+    shared = rows.withColumns({"low": F.min("component").over(holders_of), "high": F.max("component").over(holders_of)}).filter(
+        "low != high")
+    grouped = stored(shared.groupBy("shingle", "component", "part").agg(
         F.collect_set(F.struct("node", "n")).alias("nodes")), "shared-groups")
 
     def reachable(shared, x, y, after):
@@ -298,8 +298,8 @@ def joining_links(members: DataFrame, documents: DataFrame, percent: int) -> Dat
     def after(x: str, y: str) -> Column:
         return F.ceil(F.lit(percent) * F.greatest(x, y) / 100) - 1
 
-    sizes = firsts.groupBy("component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    places = grouped.select("shingle", "component").distinct()
+    sizes = short.groupBy("component").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    places = grouped.select("shingle", "component").repartition("shingle").distinct()
     close = places.toDF("shingle", "left").join(places.toDF("shingle", "right"), "shingle").filter(
         F.col("left") < F.col("right")).groupBy("left", "right").agg(F.count("*").alias("shared"))
     for side in ("left", "right"):
@@ -334,7 +334,10 @@ def joining_links(members: DataFrame, documents: DataFrame, percent: int) -> Dat
                                          & reachable(in_a @ in_b.T, x, y, -(-percent * larger // 100) - 1))
                 yield pa.RecordBatch.from_arrays([a.take(pa.array(left)), b.take(pa.array(right))], ["a", "b"])
 
-    pairs = lists.mapInArrow(similar, "a binary, b binary")
+    pairs = lists.mapInArrow(similar, "a long, b long")
+    for side in ("a", "b"):
+        pairs = pairs.withColumnRenamed(side, "short").join(
+            members.select(F.xxhash64("node").alias("short"), F.col("node").alias(side)), "short").drop("short")
     pairs = stored(pairs, "joining-pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("shingle_set")).distinct()
     sets = stored(full_sets(used, members.withColumnRenamed("node", "shingle_set"), documents), "shingle-sets")
@@ -356,7 +359,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         F.any_value("n_shingles").alias("n_shingles"), F.any_value("registers").alias("registers"),
         F.any_value("bands").alias("bands")), "classes")
     groups = components(links(classes, documents, percent))
-    members = stored(classes.select(F.col("shingle_set").alias("node"), "first_id", "document").join(
+    members = stored(classes.select(F.col("shingle_set").alias("node"), "n_shingles", "first_id", "document").join(
         groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "members")
     joined_groups = components(joining_links(members, documents, percent)).toDF("component", "whole")
     members = members.join(joined_groups, "component", "left").select(

@@ -10,6 +10,7 @@ from documents import COMMON, ODD_TEXTS, SCHEMA, alnum_words, ascii_lower, blank
 from pyspark.sql import functions as F
 
 from termsync.llm import benchmark_overlap, boilerplate, language, mixing, near_duplicates, quality, toxicity
+from termsync.llm.text import stored
 
 WORDS = [a + b for a in ("ba", "ko", "ri", "tu", "me", "lo", "sa", "ne") for b in ("dor", "min", "val", "tes", "gar", "lup")]
 
@@ -72,6 +73,13 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, percent, banded):
         " long", "").replace(" string", "").split(", ")
 
 
+def test_first_shingles_are_not_kept_on_disk(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, label: kept.append(df.columns) or stored(df, label))
+    near_duplicates.near_duplicates(frame(spark, [(i, prose(i, 40)) for i in range(20)])).collect()
+    assert kept and not any("first" in columns for columns in kept)
+
+
 @pytest.mark.parametrize("rows_at_once", ["1", "10000"])
 def test_texts_with_a_common_template_form_few_pairs(spark, monkeypatch, rows_at_once):
     texts = [f"{COMMON} {COMMON} {COMMON} {prose(i, 30)}" for i in range(200)]

@@ -96,9 +96,9 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: Settings) -> Model:
     """Train on the texts in the given order, ``epochs`` times over."""
     rows = list(examples(texts, settings))
     z, n = np.zeros((1 << SLOT_BITS) + 1), np.zeros((1 << SLOT_BITS) + 1)
-    bias = np.array([1 << SLOT_BITS])
-    for i, (slot, value) in enumerate(rows):
-        rows[i] = (np.concatenate([slot, bias]), np.concatenate([value, [1.0]]))
+    bias = np.array([1 << SLOT_BITS], np.int32)
+    for i, (slot, value) in enumerate(rows):  # as narrow as they came, since all texts are held at once
+        rows[i] = (np.concatenate([slot, bias]), np.concatenate([value, np.ones(1, np.float32)]))
 
     def weights(slot):
         zs, lead = z[slot], np.where(slot == bias, 0.0, settings.l1)

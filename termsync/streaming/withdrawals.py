@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termsync.functions.text import clean_comment, date_text
+from termsync.session import written
 from termsync.sources.store import read_if_there
 from termsync.sources.tables import COMMENTS, WITHDRAWALS, empty_as_null
 
@@ -119,23 +120,20 @@ def maintain_missing(stream: DataFrame, comments: DataFrame, log: EmissionLog, c
     """Keep, per (student, term) in scope, the desired value the comments do not show.
 
     Each batch takes the keys whose latest version changed, and emits their
-    current missing value, or a tombstone when the comments now show it.
+    current missing value, or a tombstone when the comments now show it. The values that the
+    comments show are worked out once, when the stream starts.
     """
-    observed = (comments.filter(F.col("term_code") >= cutoff)
-                .select("student_id", "term_code", clean_comment(F.col("comment_text"), prefix).alias("value"))
-                .distinct())
+    observed = written(comments.filter(F.col("term_code") >= cutoff).select(
+        F.col("student_id").alias("shown_student"), F.col("term_code").alias("shown_term"),
+        clean_comment(F.col("comment_text"), prefix).alias("value")).distinct(), "observed")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         desired = (batch.filter(F.col("term_code") >= cutoff)
                    .select("student_id", "term_code", date_text(F.col("effective_date")).alias("date_text")))
-        shown = desired.join(
-            observed,
-            (desired.student_id == observed.student_id) & (desired.term_code == observed.term_code)
-            & desired.date_text.eqNullSafe(observed.value), "left_semi")
-        missing = desired.join(shown.select("student_id", "term_code").withColumn("_shown", F.lit(True)),
-                               ["student_id", "term_code"], "left")
-        log.write(missing.select("student_id", "term_code", "date_text",
-                                 F.col("_shown").isNull().alias("present")), batch_id)
+        same = ((F.col("student_id") == F.col("shown_student")) & (F.col("term_code") == F.col("shown_term"))
+                & F.col("date_text").eqNullSafe(F.col("value")))
+        log.write(desired.join(observed, same, "left").select(
+            "student_id", "term_code", "date_text", F.col("shown_student").isNull().alias("present")), batch_id)
 
     return _start(latest_updates(stream), checkpoint, handle, available_now)
 

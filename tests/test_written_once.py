@@ -20,3 +20,15 @@ def test_limited_run_finds_its_students_once(spark, data_root, monkeypatch):
     assert [df.columns for df in kept] == [["student_id"]]
     want = reconcile(Q.sync_tables(spark, root), Q.CONFIG).changes.join(kept[0], "student_id", "left_semi").select(*got.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+
+
+def test_stream_works_out_shown_values_once(spark, tmp_path, monkeypatch):
+    kept, keep = [], W.written
+    monkeypatch.setattr(W, "written", lambda df, label: kept.append(label) or keep(df, label))
+    spark.createDataFrame([B.withdrawal(), B.withdrawal(student=2)], WITHDRAWALS).write.parquet(f"{tmp_path}/in")
+    log = W.EmissionLog(spark, f"{tmp_path}/log")
+    comments = B.tables(spark, comments=[B.comment(B.GOOD)]).comments
+    W.maintain_missing(W.withdrawal_stream(spark, f"{tmp_path}/in"), comments, log, f"{tmp_path}/ckpt",
+                       Q.CONFIG.cutoff, Q.CONFIG.prefix).awaitTermination()
+    assert kept == ["observed"]
+    assert [row["student_id"] for row in W.read_missing(log).collect()] == [2]

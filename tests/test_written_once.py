@@ -22,6 +22,16 @@ def test_limited_run_finds_its_students_once(spark, data_root, monkeypatch):
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
 
 
+def test_padded_lines_are_not_sorted(spark, monkeypatch):
+    sorted_rows, number = [], report.number_rows
+    monkeypatch.setattr(report, "number_rows", lambda df, order: sorted_rows.append(df) or number(df, order))
+    changes = reconcile(B.tables(spark, [B.withdrawal()], [B.comment(B.OLD)], [B.identity()], [B.level()])).changes
+    totals = {"inserted": 1, "deleted": 1, "errors": 0, "processed": 2}
+    lines = report.render_report(changes, changes.limit(0), totals, "SYNC", 1, B.TS, B.TS)
+    assert lines.filter(F.contains("line", F.lit("Withdrawal Date"))).count() == 2
+    assert sorted_rows[0].filter("part = 1").filter("line IS NOT NULL").isEmpty()
+
+
 def test_stream_works_out_shown_values_once(spark, tmp_path, monkeypatch):
     kept, keep = [], W.written
     monkeypatch.setattr(W, "written", lambda df, label: kept.append(label) or keep(df, label))

@@ -42,3 +42,9 @@ def test_stream_works_out_shown_values_once(spark, tmp_path, monkeypatch):
                        Q.CONFIG.cutoff, Q.CONFIG.prefix).awaitTermination()
     assert kept == ["observed"]
     assert [row["student_id"] for row in W.read_missing(log).collect()] == [2]
+
+
+def test_pairs_in_step_are_not_carried_along(spark):
+    plan = reconcile(B.tables(spark, [B.withdrawal(), B.withdrawal(student=2), B.withdrawal(student=3)],
+                              [B.comment(B.GOOD), B.comment(B.OLD, student=2)]))
+    assert sorted(row["student_id"] for row in plan.pairs.collect()) == [2, 3]

@@ -44,7 +44,19 @@ def test_stream_works_out_shown_values_once(spark, tmp_path, monkeypatch):
     assert [row["student_id"] for row in W.read_missing(log).collect()] == [2]
 
 
+def exchanges(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
 def test_pairs_in_step_are_not_carried_along(spark):
     plan = reconcile(B.tables(spark, [B.withdrawal(), B.withdrawal(student=2), B.withdrawal(student=3)],
                               [B.comment(B.GOOD), B.comment(B.OLD, student=2)]))
     assert sorted(row["student_id"] for row in plan.pairs.collect()) == [2, 3]
+
+
+def test_comment_texts_are_shuffled_once_for_the_deletes(spark):
+    old = B.comment(B.OLD)
+    plan = reconcile(B.tables(spark, [B.withdrawal()], [old, old, B.comment("Honor roll")], [B.identity()], [B.level()]))
+    assert not [line for line in exchanges(plan.deletes) if "comment_text" in line]
+    assert sorted(row["comment_text"] for row in plan.deletes.collect()) == ["Honor roll", B.OLD]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termsync import queries as Q
 from termsync.plans import report
 from termsync.plans.sync import reconcile
+from termsync.sources.store import VersionStore
 from termsync.sources.tables import WITHDRAWALS
 from termsync.streaming import withdrawals as W
 
@@ -60,3 +61,9 @@ def test_comment_texts_are_shuffled_once_for_the_deletes(spark):
     plan = reconcile(B.tables(spark, [B.withdrawal()], [old, old, B.comment("Honor roll")], [B.identity()], [B.level()]))
     assert not [line for line in exchanges(plan.deletes) if "comment_text" in line]
     assert sorted(row["comment_text"] for row in plan.deletes.collect()) == ["Honor roll", B.OLD]
+
+
+def test_run_outputs_are_stored_compactly(spark, tmp_path):
+    store = VersionStore(spark, f"{tmp_path}/comments")
+    entry = store.publish(B.tables(spark, comments=[B.comment(B.GOOD)]).comments, 1)
+    assert all(".zstd." in os.path.basename(file) for file in store.read(entry).inputFiles())

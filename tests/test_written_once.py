@@ -63,6 +63,13 @@ def test_comment_texts_are_shuffled_once_for_the_deletes(spark):
     assert sorted(row["comment_text"] for row in plan.deletes.collect()) == ["Honor roll", B.OLD]
 
 
+def test_versions_are_counted_only_for_refused_inserts(spark):
+    twice = [B.withdrawal(), B.withdrawal(), B.withdrawal(seq=0), B.withdrawal(student=2)]
+    plan = reconcile(B.tables(spark, twice, [], [B.identity(), B.identity(2)], [B.level(None), B.level(student=2)]))
+    assert not [line for line in exchanges(plan.rejects) if "activity_ts" in line or "version" in line]
+    assert [(row["student_id"], row["attempts"]) for row in plan.rejects.collect()] == [(1, 2)]
+
+
 def test_run_outputs_are_stored_compactly(spark, tmp_path):
     store = VersionStore(spark, f"{tmp_path}/comments")
     entry = store.publish(B.tables(spark, comments=[B.comment(B.GOOD)]).comments, 1)

@@ -2,7 +2,7 @@
 
 A text's words are found and hashed for many texts at once: a running sum of
 ``byte * base**position`` gives the hash of any stretch of bytes by one subtraction.
-Work goes in runs of about one megabyte of text, so memory follows the run (or the
+Work goes in runs of about 128 kilobytes of text, so memory follows the run (or the
 longest single text), not the Arrow batch.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 17
 STEM_BYTES = 5
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

@@ -70,6 +70,14 @@ def test_versions_are_counted_only_for_refused_inserts(spark):
     assert [(row["student_id"], row["attempts"]) for row in plan.rejects.collect()] == [(1, 2)]
 
 
+def test_totals_find_the_latest_version_without_sorting_all(spark):
+    versions = [B.withdrawal(seq=0), B.withdrawal(), B.withdrawal(), B.withdrawal(student=2)]
+    plan = reconcile(B.tables(spark, versions, [B.comment(B.OLD), B.comment(B.GOOD, student=2)],
+                              [B.identity(), B.identity(2)], [B.level(None), B.level(student=2)]))
+    assert "rank(" not in plan.totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.totals.first().asDict() == {"inserted": 0, "deleted": 1, "errors": 2, "processed": 1}
+
+
 def test_run_outputs_are_stored_compactly(spark, tmp_path):
     store = VersionStore(spark, f"{tmp_path}/comments")
     entry = store.publish(B.tables(spark, comments=[B.comment(B.GOOD)]).comments, 1)

@@ -71,7 +71,9 @@ def learn_topics(documents: DataFrame, topics: int = 8) -> Topics:
         found = word_profiles(texts).astype(np.float32)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * PROFILE, pa.int32()), pa.array(found.ravel()))
 
-    profiles = stored(documents.select(F.struct("lang").alias("of"), profile("text").cast("array<double>").alias("profile"))
+    # Else Spark works the profiles out twice, in Python workers of their own for the filter.
+    once = profile.asNondeterministic()
+    profiles = stored(documents.select(F.struct("lang").alias("of"), once("text").cast("array<double>").alias("profile"))
                       .filter(F.exists("profile", lambda x: x > 0)), "profiles")
     means = stored(profiles.groupBy("of").agg(
         vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean")), "language-means")

@@ -254,6 +254,18 @@ def test_topics_follow_the_words_and_not_the_language(spark):
     assert {r["doc_id"] for r in found if r["topic"] is None} == {900, 901, 902} and len(found) == 125
 
 
+def test_word_profiles_are_worked_out_once(spark, monkeypatch):
+    plans, keep = {}, mixing.stored
+
+    def watched(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return keep(df, label)
+
+    monkeypatch.setattr(mixing, "stored", watched)
+    mixing.learn_topics(frame(spark, [(i, f"harbour{i % 3} vessel{i % 5}", "en", "a") for i in range(20)]), 2)
+    assert plans["profiles"].count("ArrowEvalPython") == 1
+
+
 def test_raked_weights_reach_every_target(spark):
     rows = [(i, prose(i, 20 + i % 30), "en" if i % 5 else None, f"s{i % 3}") for i in range(300)] + [(999, None, "en", "s1")]
     docs = mixing.with_tokens(mixing.with_topic(frame(spark, rows), 4))
